@@ -110,7 +110,11 @@ def clean_plays(
     plays are kept each time. The semi join runs first because it removes more
     rows than the anti join, which makes the second exchange smaller.
     """
-    eligible = eligible_plays(plays, spec, keep=keep)
+    return trusted(eligible_plays(plays, spec, keep=keep), audit, spec)
+
+
+def trusted(eligible: DataFrame, audit: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
+    """Eligible plays of complete battles whose account is not flagged that day in that zone."""
     in_complete = eligible.join(complete_battles(audit, spec), ["logymd", "battleid"], "left_semi")
     return exclude_flagged(in_complete, audit)
 
