@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanedrift.operators import cohort, insights, reconcile, shares
+from lanedrift.operators import cohort, insights, pairs, reconcile, shares
 from lanedrift.plans.core import DEFAULT_DAYS, DEFAULT_SHEET, clean_plays_from, comparison, observed_from, shares_from
 from lanedrift.sources.sheets import sheet_config
 from lanedrift.sources.tables import TableSource, day_range, scan_audit, scan_plays
@@ -217,3 +217,8 @@ def declared_vs_observed_matrix(spark: SparkSession, base: str, days: Sequence[s
         F.count(F.lit(1)).alias("heroes")
     )
 
+
+
+def hero_pair_cooccurrence(spark: SparkSession, base: str, days: Sequence[str] | None = None) -> DataFrame:
+    """How often two heroes appear together in complete battles, with lift."""
+    return pairs.hero_pair_cooccurrence(_clean(spark, base, days))

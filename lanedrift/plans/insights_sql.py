@@ -205,3 +205,15 @@ SELECT es.logymd, es.heroid, es.plays AS eligible_plays, COALESCE(cs.plays, 0) A
 FROM es JOIN ep ON es.logymd = ep.logymd AND es.heroid IS NOT DISTINCT FROM ep.heroid
 LEFT JOIN cs ON es.logymd = cs.logymd AND es.heroid = cs.heroid
 LEFT JOIN cp ON es.logymd = cp.logymd AND es.heroid = cp.heroid"""
+
+HERO_PAIR_COOCCURRENCE_SQL = f"""WITH {cohort_ctes(ALL_PLAY_DAYS)},
+s AS (SELECT DISTINCT logymd, battleid, heroid FROM clean WHERE heroid IS NOT NULL),
+b AS (SELECT logymd, COUNT(DISTINCT battleid) AS n FROM clean GROUP BY logymd),
+h AS (SELECT logymd, heroid, COUNT(*) AS n FROM s GROUP BY logymd, heroid),
+p AS (SELECT x.logymd, x.heroid AS hero_a, y.heroid AS hero_b, COUNT(*) AS battles
+      FROM s x JOIN s y ON x.logymd = y.logymd AND x.battleid = y.battleid AND x.heroid < y.heroid
+      GROUP BY x.logymd, x.heroid, y.heroid)
+SELECT p.logymd, p.hero_a, p.hero_b, p.battles, CAST(p.battles * b.n AS DOUBLE) / (ha.n * hb.n) AS lift
+FROM p JOIN b ON p.logymd = b.logymd
+JOIN h ha ON p.logymd = ha.logymd AND p.hero_a = ha.heroid
+JOIN h hb ON p.logymd = hb.logymd AND p.hero_b = hb.heroid"""

@@ -23,6 +23,7 @@ PAIRS = [
     (insights.hero_play_concentration, insights_sql.HERO_PLAY_CONCENTRATION_SQL),
     (insights.battle_lane_composition, insights_sql.BATTLE_LANE_COMPOSITION_SQL),
     (insights.cohort_effect, insights_sql.COHORT_EFFECT_SQL),
+    (insights.hero_pair_cooccurrence, insights_sql.HERO_PAIR_COOCCURRENCE_SQL),
 ]
 
 
