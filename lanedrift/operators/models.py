@@ -59,6 +59,10 @@ def declared_lane_predictor(observed: DataFrame, labelled: DataFrame, spec: Audi
     train = rows.join(labelled.select("logymd", "heroid", "config_primary_route"), ["logymd", "heroid"]).where(
         F.col("config_primary_route").isNotNull()
     ).withColumn("label", F.element_at(index_of, F.col("config_primary_route")))
+    if train.limit(1).count() == 0:
+        # Nothing to learn from: every row gets no prediction.
+        return observed.select("logymd", "heroid", F.lit(None).cast("string").alias("predicted"),
+                               F.lit(None).cast("double").alias("confidence"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featuresCol="features", labelCol="label")
     model = forest.fit(train)
     scored = model.transform(rows).withColumn("_p", vector_to_array("probability"))
