@@ -155,30 +155,34 @@ def ai_battle_rate(audit: DataFrame) -> DataFrame:
 
 
 def cohort_funnel(days: DataFrame, plays: DataFrame, audit: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per requested day: rows surviving each cohort stage, heroes, and heroes with shares."""
+    """Per requested day: rows surviving each cohort stage, heroes, and heroes with shares.
+
+    Eligible plays are tagged once with their battle's completeness and their
+    account's flag (two left joins), then every stage is a conditional count of
+    one aggregation, instead of recomputing each stage's joins.
+    """
     eligible = cohort.eligible_plays(plays, spec)
-    unflagged = cohort.exclude_flagged(eligible, audit)
     complete = cohort.complete_battles(audit, spec)
-    clean = unflagged.join(complete, ["logymd", "battleid"], "left_semi")
-    per_hero = clean.groupBy("logymd", "heroid").agg(F.count(F.lit(1)).alias("_n"))
-
-    def count_by_day(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("logymd").agg(F.count(F.lit(1)).alias(name))
-
-    heroes = per_hero.groupBy("logymd").agg(
-        F.count("heroid").alias("heroes"),
-        F.count_if(F.col("heroid").isNotNull() & (F.col("_n") >= spec.min_support)).alias("share_heroes"),
-    )
-    out = days
-    for part in (
-        count_by_day(plays, "plays"),
-        count_by_day(eligible, "eligible"),
-        count_by_day(unflagged, "unflagged"),
-        count_by_day(complete, "complete"),
-        count_by_day(clean, "clean"),
-        heroes,
-    ):
-        out = out.join(part, "logymd", "left")
+    tagged = eligible.join(complete.withColumn("_complete", F.lit(True)), ["logymd", "battleid"], "left").join(
+        cohort.flagged_keys(audit).withColumn("_flagged", F.lit(True)), ["logymd", "accountid", "zoneid"], "left"
+    )
+    unflagged = F.col("_flagged").isNull()
+    clean = unflagged & F.col("_complete").isNotNull()
+    per_hero = tagged.groupBy("logymd", "heroid").agg(
+        F.count(F.lit(1)).alias("_eligible"), F.count_if(unflagged).alias("_unflagged"), F.count_if(clean).alias("_clean")
+    )
+    stages = per_hero.groupBy("logymd").agg(
+        F.sum("_eligible").cast("bigint").alias("eligible"),
+        F.sum("_unflagged").cast("bigint").alias("unflagged"),
+        F.sum("_clean").cast("bigint").alias("clean"),
+        F.count_if(F.col("heroid").isNotNull() & (F.col("_clean") > 0)).alias("heroes"),
+        F.count_if(F.col("heroid").isNotNull() & (F.col("_clean") >= spec.min_support)).alias("share_heroes"),
+    )
+    out = (
+        days.join(plays.groupBy("logymd").agg(F.count(F.lit(1)).alias("plays")), "logymd", "left")
+        .join(stages, "logymd", "left")
+        .join(complete.groupBy("logymd").agg(F.count(F.lit(1)).alias("complete")), "logymd", "left")
+    )
     names = ["plays", "eligible", "unflagged", "complete", "clean", "heroes", "share_heroes"]
     return out.select("logymd", *[F.coalesce(n, _zero()).alias(n) for n in names])
 

@@ -76,8 +76,9 @@ def sheets_in_force(days: DataFrame, files: DataFrame, spec: AuditSpec = DEFAULT
     takes the last sheet seen before it (ties between saves by greater path).
     """
     offset = spec.day_utc_offset_hours
-    day_end = F.to_timestamp(F.concat(F.date_format(F.date_add(F.to_date("logymd"), 1), "yyyy-MM-dd"), F.lit(" 00:00:00")))
-    day_end_utc = F.timestamp_micros(F.unix_micros(day_end) - F.lit(offset * 3600 * 1_000_000))
+    day_end_utc = F.timestamp_micros(
+        (F.unix_date(F.to_date("logymd")) + 1).cast("long") * F.lit(86_400_000_000) - F.lit(offset * 3600 * 1_000_000)
+    )
     events = days.select(
         day_end_utc.alias("t"), F.lit(1).alias("kind"), F.col("logymd"), F.lit(None).cast("string").alias("path"),
         F.lit(None).cast("timestamp").alias("saved_at"),
