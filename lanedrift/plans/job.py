@@ -14,17 +14,21 @@ from __future__ import annotations
 
 import argparse
 import json
+import time
+from datetime import datetime, timezone
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanedrift.operators import cohort, history, reconcile, report, shares
 from lanedrift.plans.core import DEFAULT_SHEET
 from lanedrift.session import build_session
 from lanedrift.sinks.files import write_day_csvs, write_table
 from lanedrift.sources.sheets import sheet_config
-from lanedrift.sources.tables import PUBLISHED_COLUMNS, TableSource, days_frame, scan_audit, scan_plays, typed
+from lanedrift.sources.tables import PUBLISHED_COLUMNS, TableSource, day_range, days_frame, scan_audit, scan_plays, typed
 from lanedrift.spec import DEFAULT_SPEC, AuditSpec
 
 
@@ -77,19 +81,79 @@ def run_audit(
     return RunOutputs(comparison_path, exports, digest_path, summary_path, published_path)
 
 
+RUN_LOG_SCHEMA = "run_id bigint, logymd string, started_at timestamp, finished_at timestamp, status string, rows_written bigint"
+
+
+def _recorded_runs(spark: SparkSession, runs_folder: str) -> DataFrame:
+    try:
+        return spark.read.schema(RUN_LOG_SCHEMA).parquet(runs_folder)
+    except AnalysisException:
+        return spark.createDataFrame([], RUN_LOG_SCHEMA)
+
+
+def run_pending(
+    spark: SparkSession,
+    tables: TableSource,
+    runs_folder: str,
+    out_root: str,
+    first_day: str,
+    last_day: str,
+    sheet: str = DEFAULT_SHEET,
+    spec: AuditSpec = DEFAULT_SPEC,
+) -> RunOutputs | None:
+    """Restart after a stop: recompute exactly the window days without a successful finished run.
+
+    Earlier runs are the ``run_log`` table plus the rows this job appended to
+    ``runs_folder``. The pending days are computed in one run; one row per day
+    with its outcome and rows written is then appended to ``runs_folder``, so a
+    later restart skips the days that finished. Returns ``None`` when nothing is pending.
+    """
+    runs = tables.run_log(spark).select(*[c.split()[0] for c in RUN_LOG_SCHEMA.split(", ")]).unionByName(
+        _recorded_runs(spark, runs_folder)
+    )
+    pending = history.pending_days(days_frame(spark, day_range(first_day, last_day)), runs, tables.plays(spark))
+    days = [row.logymd for row in pending.select("logymd").orderBy("logymd").collect()]
+    if not days:
+        return None
+    run_id = time.time_ns() // 1000
+    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    try:
+        outputs = run_audit(spark, tables.plays(spark), tables.audit(spark), tables.sheet_files(spark), tables.published(spark),
+                            days, sheet, f"{out_root.rstrip('/')}/run_id={run_id}", spec)
+    except Exception:
+        outcome = spark.createDataFrame([(run_id, d, started, None, "failed", None) for d in days], RUN_LOG_SCHEMA)
+        outcome.write.mode("append").parquet(runs_folder)
+        raise
+    summary = spark.read.parquet(outputs.summary).select("logymd", F.col("mismatches").alias("rows_written"))
+    outcome = summary.select(
+        F.lit(run_id).cast("bigint").alias("run_id"), "logymd", F.lit(started).cast("timestamp").alias("started_at"),
+        F.current_timestamp().alias("finished_at"), F.lit("ok").alias("status"), F.col("rows_written").cast("bigint"),
+    )
+    outcome.write.mode("append").parquet(runs_folder)
+    return outputs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Compare observed hero lanes with a configuration sheet and publish the differences.")
     parser.add_argument("--tables", required=True, help="folder holding battle_plays, battle_audit, sheet_files and published_diffs")
-    parser.add_argument("--days", nargs="+", required=True, help="days to compute, yyyy-MM-dd")
+    parser.add_argument("--days", nargs="+", help="days to compute, yyyy-MM-dd")
+    parser.add_argument("--pending", nargs=2, metavar=("FIRST", "LAST"),
+                        help="instead of --days, recompute the days of this window without a successful run")
+    parser.add_argument("--runs", help="folder where --pending records each run's outcome")
     parser.add_argument("--sheet", default=DEFAULT_SHEET, help="path of the sheet in sheet_files")
     parser.add_argument("--out", required=True, help="new folder for this run's outputs")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if bool(args.days) == bool(args.pending) or (args.pending and not args.runs):
+        parser.error("give either --days, or --pending with --runs")
     spark = build_session(args.master)
     src = TableSource(args.tables)
-    outputs = run_audit(spark, src.plays(spark), src.audit(spark), src.sheet_files(spark), src.published(spark),
-                        args.days, args.sheet, args.out)
-    print(json.dumps(outputs.__dict__))
+    if args.pending:
+        outputs = run_pending(spark, src, args.runs, args.out, args.pending[0], args.pending[1], args.sheet)
+    else:
+        outputs = run_audit(spark, src.plays(spark), src.audit(spark), src.sheet_files(spark), src.published(spark),
+                            args.days, args.sheet, args.out)
+    print(json.dumps(None if outputs is None else outputs.__dict__))
 
 
 if __name__ == "__main__":

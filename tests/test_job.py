@@ -60,3 +60,17 @@ def test_header_only_file_and_quoting(spark, scratch):
     d2 = open(glob.glob(written["d2"] + "/*.csv")[0], "rb").read().decode("utf-8")
     assert d1 == '﻿heroid,hero_name,config_roadsort,gold_lane_pct\n1,"say ""hi"", ok",,0.0005\n'
     assert d2 == "﻿heroid,hero_name,config_roadsort,gold_lane_pct\n"
+
+
+def test_restart_runs_exactly_the_pending_days(spark, data_root, scratch):
+    from lanedrift.plans.history import rerun_pending_days
+    from lanedrift.plans.job import run_pending
+
+    base = f"{data_root}/sf0.001"
+    pending = sorted(r.logymd for r in rerun_pending_days(spark, base).collect())
+    assert pending
+    outputs = run_pending(spark, TableSource(base), scratch + "/runs", scratch + "/out", "2026-03-16", "2026-03-29", SHEET)
+    assert sorted(outputs.exports) == pending
+    recorded = spark.read.parquet(scratch + "/runs").collect()
+    assert sorted(r.logymd for r in recorded) == pending and all(r.status == "ok" for r in recorded)
+    assert run_pending(spark, TableSource(base), scratch + "/runs", scratch + "/out", "2026-03-16", "2026-03-29", SHEET) is None
