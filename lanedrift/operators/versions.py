@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanedrift.functions.lanes import declared_lane_labels, strip_unicode
 from lanedrift.operators import reconcile
 from lanedrift.sources import sheets
 from lanedrift.spec import DEFAULT_SPEC, AuditSpec
@@ -123,3 +124,28 @@ def sheet_fit(observed: DataFrame, files: DataFrame, spec: AuditSpec = DEFAULT_S
     )
     rank = F.row_number().over(Window.orderBy("mismatches", F.desc("modificationTime"), "path"))
     return scored.withColumn("fit_rank", rank.cast("int")).select("path", "comparison_rows", "mismatches", "unconfigured", "fit_rank")
+
+
+def lane_list_issues(files: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
+    """Config records of valid sheets whose lane list the audit cannot read as written.
+
+    ``issue`` is ``no_lane`` when no token is a sheet lane code, else
+    ``unknown_code`` when some non-blank token is dropped (such as ``9``, ``4.0``
+    or ``3,1``), else ``repeated_lane`` when a lane is declared twice.
+    ``dropped`` lists the dropped non-blank tokens, trimmed.
+    """
+    rows = sheets.config_rows(sheets.sheet_records(valid_sheets(files, spec), spec), spec, strict=False)
+    codes = list(spec.sheet_lane_codes)
+    tokens = F.filter(F.transform(F.split(F.col("config_roadsort"), ";"), strip_unicode), lambda t: t != "")
+    labels = declared_lane_labels(F.col("config_roadsort"), spec)
+    dropped = F.filter(tokens, lambda t: ~t.isin(*codes))
+    lanes = F.coalesce(F.size(labels), F.lit(0))
+    issue = (
+        F.when(lanes == 0, "no_lane")
+        .when(F.size(dropped) > 0, "unknown_code")
+        .when(F.size(F.array_distinct(labels)) < F.size(labels), "repeated_lane")
+    )
+    return rows.select(
+        "path", "record_no", "heroid", "config_roadsort", F.coalesce(dropped, F.array().cast("array<string>")).alias("dropped"),
+        lanes.cast("int").alias("lanes"), issue.alias("issue"),
+    ).where(F.col("issue").isNotNull())

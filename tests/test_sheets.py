@@ -143,3 +143,11 @@ def test_version_diff_and_as_of(spark):
     in_force = {r.logymd: r.path for r in versions.sheets_in_force(days, files).collect()}
     # Saves at 2026-03-20 00:00 and 2026-03-21 00:00 UTC; a day ends at 16:00 UTC.
     assert in_force == {"2026-03-19": None, "2026-03-20": "old", "2026-03-21": "new"}
+
+
+def test_lane_list_issues(spark):
+    rows = [lanes_record("1", "a", "4;3"), lanes_record("2", "b", "9;4"), lanes_record("3", "c", "3;3"),
+            lanes_record("4", "d", "nan"), lanes_record("5", "e", ""), lanes_record("6", "f", " 2 ; 5;")]
+    files = files_frame(spark, [("s", sheet_text(rows).encode("utf-8"))])
+    got = {r.heroid: (r.issue, list(r.dropped), r.lanes) for r in versions.lane_list_issues(files).collect()}
+    assert got == {2: ("unknown_code", ["9"], 1), 3: ("repeated_lane", [], 2), 4: ("no_lane", ["nan"], 0), 5: ("no_lane", [], 0)}
