@@ -69,9 +69,10 @@ def flagged_accounts(audit: DataFrame) -> DataFrame:
 def exclude_flagged(plays: DataFrame, audit: DataFrame) -> DataFrame:
     """Drop every play of an account flagged that day in the same zone.
 
-    Plain equality: a play with a null account or zone is kept.
+    Plain equality: a play with a null account or zone is kept. The play columns
+    keep their order.
     """
-    return plays.join(flagged_keys(audit), ["logymd", "accountid", "zoneid"], "left_anti")
+    return plays.join(flagged_keys(audit), ["logymd", "accountid", "zoneid"], "left_anti").select(*plays.columns)
 
 
 def roster_counts(audit: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:

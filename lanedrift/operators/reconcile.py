@@ -59,12 +59,12 @@ def attach_declared(observed: DataFrame, config: DataFrame, spec: AuditSpec = DE
     """Left-joins each observed row with every config row of its hero.
 
     A hero without a config row keeps one row with null config columns; a
-    repeated config id gives one row per config row. The config side comes from a
-    single sheet, which one task decodes whole, so its size is bounded by what
-    one task can hold and it is broadcast.
+    repeated config id gives one row per config row. No join strategy is forced:
+    both sides are small (heroes per day, heroes per sheet), and AQE broadcasts
+    whichever side its measured size allows, else keeps a sort-merge join.
     """
     declared = declared_lanes(config, spec)
-    return observed.join(F.broadcast(declared), list(keys), "left")
+    return observed.join(declared, list(keys), "left")
 
 
 def compare_lanes(joined: DataFrame) -> DataFrame:

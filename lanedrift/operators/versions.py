@@ -103,9 +103,10 @@ def sheet_fit(observed: DataFrame, files: DataFrame, spec: AuditSpec = DEFAULT_S
 
     Heroes without a config row in a sheet are counted from the number of
     observed heroes minus those matched, so no sheet-by-hero product is built.
+    The observed total is a one-row aggregate attached to every sheet.
     """
     config = versioned_config(files, spec)
-    matched = reconcile.compare_lanes(observed.join(F.broadcast(config), "heroid"))
+    matched = reconcile.compare_lanes(observed.join(config, "heroid"))
     per_sheet = matched.groupBy("path").agg(
         F.count(F.lit(1)).alias("_matched_rows"),
         F.count_if("mismatch").alias("_matched_mismatches"),
