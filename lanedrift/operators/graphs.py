@@ -4,8 +4,12 @@ Accounts and battles form a bipartite graph (an account links to every battle
 it played). Components are found by min-label propagation: each round a battle
 takes the smallest label of its accounts, and each account the smallest label
 of its battles. No pair of accounts is ever materialised, so a battle with many
-rows costs one partial aggregate per task. Rounds continue until no label
-changes; lineage is cut with ``checkpoint()`` every few rounds.
+rows costs one partial aggregate per task. After each round every account also
+takes the label of its label (pointer jumping), which shortens long chains
+from a number of rounds linear in their length to about its logarithm. Labels
+only fall and stay inside a component, so rounds continue until no label
+changes, with no round limit; lineage is cut with ``checkpoint()`` every few
+rounds.
 """
 
 from __future__ import annotations
@@ -16,18 +20,21 @@ from pyspark.sql import functions as F
 from lanedrift.session import checkpoint_dir
 
 
-def connected_accounts(edges: DataFrame, node: str = "accountid", link: str = "link", max_rounds: int = 50,
-                       checkpoint_every: int = 3) -> DataFrame:
+def connected_accounts(edges: DataFrame, node: str = "accountid", link: str = "link", checkpoint_every: int = 3) -> DataFrame:
     """Component label (smallest account id) of every account in ``edges(node, link)``."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
     edges = edges.select(F.col(node).alias("node"), F.col(link).alias("link")).distinct().checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         link_labels = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        updated = edges.join(link_labels, "link").groupBy("node").agg(F.min("label").alias("label"))
-        updated = updated.join(labels.withColumnRenamed("label", "old"), "node").select(
+        spread = edges.join(link_labels, "link").groupBy("node").agg(F.min("label").alias("label"))
+        jumped = spread.join(labels.select(F.col("node").alias("label"), F.col("label").alias("_of_label")), "label", "left")
+        spread = jumped.select("node", F.least("label", F.coalesce("_of_label", "label")).alias("label"))
+        updated = spread.join(labels.withColumnRenamed("label", "old"), "node").select(
             "node", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("_changed")
         )
         if round_no % checkpoint_every == 0:
