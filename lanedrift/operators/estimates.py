@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanedrift.functions.lanes import lane_share_columns
-from lanedrift.operators import shares
+from lanedrift.operators import cohort, shares
 from lanedrift.spec import DEFAULT_SPEC, AuditSpec
 
 # Theta sketches with 2^14 nominal entries: exact below 16,384 distinct values and a
 # relative standard error near 0.8% above, so 5% is more than six standard errors.
 THETA_LG_ENTRIES = 14
 
+# Hash buckets of the battle sample; the kept fraction is a multiple of 1 / 2^20.
+SAMPLE_BUCKETS = 1 << 20
+
 
 def estimated_distinct(column: str, lg_entries: int = THETA_LG_ENTRIES) -> F.Column:
     """Estimated number of distinct non-null values of ``column``, as a long."""
@@ -51,12 +54,34 @@ def approx_top_heroes(plays: DataFrame, k: int = 10, tracked: int = 10000) -> Da
     )
 
 
-def sampled_lane_shares(clean: DataFrame, fraction: float, seed: int, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
-    """Lane shares per day and hero from a Bernoulli sample of clean plays.
+def battle_in_sample(fraction: float, seed: int) -> F.Column:
+    """True for rows of the battles in a seeded hash sample holding about ``fraction`` of them.
 
-    ``sampled_plays`` is the sample size and ``estimated_plays`` scales it back up.
+    The choice depends only on ``(seed, logymd, battleid)``: both logs keep the
+    same battles, and a task rerun after a lost executor keeps the same rows,
+    whatever order a shuffle delivers them in.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("logymd"), F.col("battleid")), F.lit(SAMPLE_BUCKETS))
+    return bucket < F.lit(int(round(fraction * SAMPLE_BUCKETS)))
+
+
+def sampled_lane_shares(plays: DataFrame, audit: DataFrame, fraction: float, seed: int,
+                        spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
+    """Lane shares per day and hero from the clean plays of a hash sample of battles.
+
+    The sample is taken on both logs before the roster check, so the roster
+    aggregation and the joins see only ``fraction`` of the battles. A battle is
+    kept or dropped whole, which leaves its roster check unchanged: the sampled
+    cohort is exactly the full cohort's plays in the kept battles. AI flags
+    still come from the whole battle-server log (one cheap filtered scan),
+    because a flag in any battle removes that account's plays for the day and
+    zone. ``sampled_plays`` is the sample size and ``estimated_plays`` scales it
+    back up.
     """
-    sample = clean.sample(withReplacement=False, fraction=fraction, seed=seed)
+    keep = battle_in_sample(fraction, seed)
+    eligible = cohort.eligible_plays(plays, spec).where(keep)
+    in_complete = eligible.join(cohort.complete_battles(audit.where(keep), spec), ["logymd", "battleid"], "left_semi")
+    sample = cohort.exclude_flagged(in_complete, audit)
     counts = shares.lane_counts(sample, spec).where(F.col("heroid").isNotNull())
     return counts.select(
         "logymd", "heroid", F.col("total").alias("sampled_plays"),

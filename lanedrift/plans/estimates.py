@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanedrift.operators import estimates, graphs, models, reconcile, shares
 from lanedrift.plans.core import DEFAULT_DAYS, DEFAULT_SHEET, clean_plays_from, observed_from
 from lanedrift.sources.sheets import sheet_config
-from lanedrift.sources.tables import TableSource, scan_plays
+from lanedrift.sources.tables import TableSource, scan_audit, scan_plays
 
 
 def _clean(spark: SparkSession, base: str, days: Sequence[str] | None) -> DataFrame:
@@ -35,8 +35,10 @@ def approx_top_heroes(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def sampled_lane_shares(spark: SparkSession, base: str, days: Sequence[str] | None = DEFAULT_DAYS,
                         fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """Lane shares per day and hero from a random sample of clean plays."""
-    return estimates.sampled_lane_shares(_clean(spark, base, days), fraction, seed)
+    """Lane shares per day and hero from the clean plays of a seeded sample of battles."""
+    src = TableSource(base)
+    chosen = None if days is None else list(days)
+    return estimates.sampled_lane_shares(scan_plays(src.plays(spark), chosen), scan_audit(src.audit(spark), chosen), fraction, seed)
 
 
 def hero_lane_clusters(spark: SparkSession, base: str, days: Sequence[str] | None = None, k: int = 5) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from lanedrift.operators import reconcile
+from lanedrift.functions.lanes import lane_share_columns
+from lanedrift.operators import estimates as estimate_ops
+from lanedrift.operators import reconcile, shares
 from lanedrift.plans import core, estimates
 from lanedrift.sources.sheets import sheet_config
 from lanedrift.sources.tables import TableSource
@@ -74,6 +76,34 @@ def test_sampled_shares_track_full_shares(spark, data_root):
     assert joined.where(F.abs(F.col("s.gold_lane_pct") - F.col("f.gold_lane_pct")) > 0.15).count() == 0
 
 
+def test_battle_sample_is_the_full_cohort_of_kept_battles(spark, data_root):
+    fraction, seed = 0.3, 5
+    for base in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        sample = estimates.sampled_lane_shares(spark, base, days=None, fraction=fraction, seed=seed)
+        kept = core.clean_plays(spark, base, days=None).where(estimate_ops.battle_in_sample(fraction, seed))
+        expected = shares.lane_counts(kept).where("heroid IS NOT NULL").select(
+            "logymd", "heroid", F.col("total").alias("sampled_plays"), *lane_share_columns()
+        )
+        got = sample.drop("estimated_plays")
+        assert got.count() > 0
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_battle_sample_keeps_the_fraction_and_ignores_row_order(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    src = TableSource(base)
+    fraction, seed = 0.25, 11
+    battles = src.audit(spark).select("logymd", "battleid").where("battleid IS NOT NULL").distinct()
+    kept = battles.where(estimate_ops.battle_in_sample(fraction, seed)).count()
+    total = battles.count()
+    assert abs(kept / total - fraction) < 0.03
+    # The same seed keeps the same rows however the input is partitioned.
+    plays, audit = src.plays(spark), src.audit(spark)
+    first = estimate_ops.sampled_lane_shares(plays, audit, fraction, seed)
+    second = estimate_ops.sampled_lane_shares(plays.repartition(5, "accountid"), audit.repartition(3), fraction, seed)
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
 def test_clusters_and_communities(spark, data_root):
     base = f"{data_root}/sf0.01"
     clusters = estimates.hero_lane_clusters(spark, base)
