@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanedrift.operators import estimates, graphs, models, reconcile, shares
 from lanedrift.plans.core import DEFAULT_DAYS, DEFAULT_SHEET, clean_plays_from, observed_from
+from lanedrift.session import checkpoint_dir
 from lanedrift.sources.sheets import sheet_config
 from lanedrift.sources.tables import TableSource, scan_audit, scan_plays
 
@@ -45,14 +46,18 @@ def hero_lane_clusters(spark: SparkSession, base: str, days: Sequence[str] | Non
     """Heroes clustered by their lane shares pooled over the clean cohort of the requested days."""
     counts = shares.lane_counts(_clean(spark, base, days), keys=("heroid",))
     pooled = shares.shares_from_counts(counts, keys=("heroid",))
-    return models.hero_lane_clusters(pooled, k=k)
+    # One row per hero, checkpointed once: the fit and the scoring read it instead of recomputing the cohort.
+    checkpoint_dir(spark)
+    return models.hero_lane_clusters(pooled.checkpoint(eager=True), k=k)
 
 
 def declared_lane_predictor(spark: SparkSession, base: str, days: Sequence[str] | None = DEFAULT_DAYS,
                             sheet: str = DEFAULT_SHEET) -> DataFrame:
     """A model of the declared primary lane from observed shares, applied to every compared hero."""
     src = TableSource(base)
-    observed = observed_from(src.plays(spark), src.audit(spark), days)
+    # One row per day and hero, checkpointed once: the labels, the fit and the scoring all read it.
+    checkpoint_dir(spark)
+    observed = observed_from(src.plays(spark), src.audit(spark), days).checkpoint(eager=True)
     labelled = reconcile.declared_lanes(sheet_config(src.sheet_files(spark), sheet)).join(
         observed.select("logymd", "heroid"), "heroid"
     )
