@@ -3,8 +3,11 @@
 Each battle's distinct heroes are gathered (at most the number of heroes, which
 does not grow with the logs). Each task then builds the battle-by-hero
 incidence matrix of its partition and multiplies it by its own transpose, so it
-emits at most one row per hero pair and day, however many battles it holds.
-Spark sums those partial counts after one exchange.
+emits at most one row per hero pair and day, however many battles it holds,
+plus one row per day, with null heroes, holding the number of battles it saw.
+Spark sums those partial counts after one exchange; window functions then
+attach each hero's own count and the day's battle count, so the cohort is
+computed once and no count is joined back to the pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PARTIAL_SCHEMA = "logymd string, hero_a long, hero_b long, battles long"
@@ -26,6 +29,7 @@ def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     totals: dict[str, np.ndarray] = {}
     ids: dict[str, np.ndarray] = {}
     pending: dict[str, list[np.ndarray]] = {}
+    seen: dict[str, int] = {}
 
     def flush(day: str, sets: list[np.ndarray]) -> None:
         heroes = np.unique(np.concatenate(sets)) if sets else np.empty(0, dtype=np.int64)
@@ -49,6 +53,7 @@ def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for day, group in batch.groupby("logymd", sort=False):
+            seen[day] = seen.get(day, 0) + len(group)
             pending.setdefault(day, []).extend(np.asarray(h, dtype=np.int64) for h in group["heroes"])
             if len(pending[day]) >= _CHUNK:
                 flush(day, pending.pop(day))
@@ -58,28 +63,32 @@ def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         heroes = ids[day]
         a, b = np.nonzero(np.triu(counts))
         yield pd.DataFrame({"logymd": day, "hero_a": heroes[a], "hero_b": heroes[b], "battles": counts[a, b]})
+    if seen:
+        no_hero = pd.array([None] * len(seen), dtype="Int64")
+        yield pd.DataFrame({"logymd": list(seen), "hero_a": no_hero, "hero_b": no_hero, "battles": list(seen.values())})
 
 
 def hero_pair_cooccurrence(clean: DataFrame) -> DataFrame:
     """Per day and hero pair (``hero_a < hero_b``): battles with both, and lift.
 
     ``lift = battles * B / (battles with hero_a * battles with hero_b)`` where ``B``
-    is the day's battles with clean plays.
+    is the day's battles with clean plays. A battle whose clean plays all lack a
+    hero counts in ``B`` only (``collect_set`` skips nulls, leaving an empty set).
     """
-    sets = clean.where(F.col("heroid").isNotNull()).groupBy("logymd", "battleid").agg(
-        F.array_sort(F.collect_set("heroid")).alias("heroes")
-    )
+    sets = clean.groupBy("logymd", "battleid").agg(F.array_sort(F.collect_set("heroid")).alias("heroes"))
     partial = sets.select("logymd", "heroes").mapInPandas(_partial_counts, PARTIAL_SCHEMA)
     counts = partial.groupBy("logymd", "hero_a", "hero_b").agg(F.sum("battles").cast("long").alias("battles"))
-    singles = counts.where(F.col("hero_a") == F.col("hero_b")).select("logymd", F.col("hero_a").alias("hero"), F.col("battles").alias("n"))
-    per_day = clean.groupBy("logymd").agg(F.count_distinct("battleid").alias("_B"))
-    pairs = counts.where(F.col("hero_a") < F.col("hero_b"))
-    return (
-        pairs.join(singles.withColumnRenamed("hero", "hero_a").withColumnRenamed("n", "_na"), ["logymd", "hero_a"])
-        .join(singles.withColumnRenamed("hero", "hero_b").withColumnRenamed("n", "_nb"), ["logymd", "hero_b"])
-        .join(per_day, "logymd")
-        .select(
-            "logymd", "hero_a", "hero_b", "battles",
-            (F.col("battles") * F.col("_B") / (F.col("_na") * F.col("_nb"))).cast("double").alias("lift"),
-        )
+    # Per day the counts hold one row per hero pair, one per hero (hero_a = hero_b) and
+    # one day total (null heroes), so each window below sees a bounded group.
+    alone = F.max(F.when(F.col("hero_a") == F.col("hero_b"), F.col("battles")))
+    day_total = F.max(F.when(F.col("hero_a").isNull(), F.col("battles")))
+    scored = counts.select(
+        "logymd", "hero_a", "hero_b", "battles",
+        alone.over(Window.partitionBy("logymd", "hero_a")).alias("_na"),
+        alone.over(Window.partitionBy("logymd", "hero_b")).alias("_nb"),
+        day_total.over(Window.partitionBy("logymd")).alias("_B"),
+    )
+    return scored.where(F.col("hero_a") < F.col("hero_b")).select(
+        "logymd", "hero_a", "hero_b", "battles",
+        (F.col("battles") * F.col("_B") / (F.col("_na") * F.col("_nb"))).cast("double").alias("lift"),
     )
