@@ -63,16 +63,20 @@ def detail_blocks(compared: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFr
     )
 
 
-def run_summary(days: DataFrame, shares: DataFrame, compared: DataFrame) -> DataFrame:
+def run_summary(days: DataFrame, compared: DataFrame) -> DataFrame:
     """Per requested day: share rows, comparison rows, mismatches and whether all agree.
 
     ``days`` lists the requested days, so a day without data still gets a row.
+    Every share row appears at least once in the comparison (a left join on the
+    hero), so the share rows are the distinct heroes of the comparison; one
+    aggregation over the comparison gives all three counts.
     """
-    share_rows = shares.groupBy("logymd").agg(F.count(F.lit(1)).alias("share_rows"))
-    compared_rows = compared.groupBy("logymd").agg(
-        F.count(F.lit(1)).alias("comparison_rows"), F.count_if("mismatch").alias("mismatches")
+    per_day = compared.groupBy("logymd").agg(
+        F.count_distinct("heroid").alias("share_rows"),
+        F.count(F.lit(1)).alias("comparison_rows"),
+        F.count_if("mismatch").alias("mismatches"),
     )
-    out = days.join(share_rows, "logymd", "left").join(compared_rows, "logymd", "left")
+    out = days.join(per_day, "logymd", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "logymd",
@@ -83,13 +87,23 @@ def run_summary(days: DataFrame, shares: DataFrame, compared: DataFrame) -> Data
     )
 
 
+def _hero_order(compared: DataFrame) -> list[str]:
+    return ["heroid", "record_no"] if "record_no" in compared.columns else ["heroid"]
+
+
 def first_mismatches(compared: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` differing rows of each day by hero id, with ``position`` and day ``total``."""
-    mism = compared.where(F.col("mismatch"))
-    by_hero = Window.partitionBy("logymd").orderBy("heroid", "record_no") if "record_no" in compared.columns else Window.partitionBy("logymd").orderBy("heroid")
-    totals = mism.groupBy("logymd").agg(F.count(F.lit(1)).alias("total"))
-    first = mism.withColumn("position", F.row_number().over(by_hero)).where(F.col("position") <= n)
-    return first.join(totals, "logymd")
+    """The first ``n`` differing rows of each day by hero id, with ``position`` and day ``total``.
+
+    Both windows share the day partition, so the rows are exchanged once and
+    the comparison is read once.
+    """
+    day = Window.partitionBy("logymd")
+    first = compared.where(F.col("mismatch")).select(
+        "*",
+        F.row_number().over(day.orderBy(*_hero_order(compared))).alias("position"),
+        F.count(F.lit(1)).over(day).alias("total"),
+    )
+    return first.where(F.col("position") <= n)
 
 
 def digest_preview(compared: DataFrame, n: int = DEFAULT_SPEC.digest_rows) -> DataFrame:
@@ -100,14 +114,19 @@ def digest_preview(compared: DataFrame, n: int = DEFAULT_SPEC.digest_rows) -> Da
 
 
 def digest(compared: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
-    """One message per day that has share rows: ``count``, ``text`` and the JSON ``payload``."""
+    """One message per day that has share rows: ``count``, ``text`` and the JSON ``payload``.
+
+    Each day's rows are numbered with the differing ones first, in hero order,
+    so one window and one aggregation over the same day partition give the
+    count and the first ``digest_rows`` blocks.
+    """
     n = spec.digest_rows
-    counts = compared.groupBy("logymd").agg(F.count_if("mismatch").alias("count"))
-    blocks = (
-        first_mismatches(compared, n)
-        .select("logymd", F.struct("position", detail_block(spec).alias("block")).alias("item"))
-        .groupBy("logymd")
-        .agg(F.array_sort(F.collect_list("item")).alias("items"))
+    day = Window.partitionBy("logymd").orderBy(F.col("mismatch").desc(), *_hero_order(compared))
+    numbered = compared.select("*", F.row_number().over(day).alias("position"))
+    shown = F.col("mismatch") & (F.col("position") <= n)
+    per_day = numbered.groupBy("logymd").agg(
+        F.count_if("mismatch").alias("count"),
+        F.array_sort(F.collect_list(F.when(shown, F.struct("position", detail_block(spec).alias("block"))))).alias("items"),
     )
     body = F.transform(
         F.col("items"), lambda item: F.concat(item["block"], F.lit("\n" + DIGEST_SEPARATOR))
@@ -121,7 +140,7 @@ def digest(compared: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
         F.when(F.col("count") > 0, F.array_join(body, "\n")),
         F.when(F.col("count") > n, F.format_string(DIGEST_OVERFLOW, F.col("count"), F.lit(n))),
     )
-    out = counts.join(blocks, "logymd", "left").select("logymd", F.col("count").cast("bigint").alias("count"), text.alias("text"))
+    out = per_day.select("logymd", F.col("count").cast("bigint").alias("count"), text.alias("text"))
     return out.withColumn("payload", message_payload(F.col("text")))
 
 

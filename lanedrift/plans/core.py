@@ -184,9 +184,8 @@ def run_summary(spark: SparkSession, base: str, days: Sequence[str] = DEFAULT_DA
                 sheet: str = DEFAULT_SHEET) -> DataFrame:
     """Per requested day: share rows, comparison rows, mismatches and all-clear."""
     src = TableSource(base)
-    observed = observed_from(src.plays(spark), src.audit(spark), days)
-    compared = reconcile.comparison(observed, sheet_config(src.sheet_files(spark), sheet))
-    return report.run_summary(days_frame(spark, days), observed, compared)
+    compared = comparison_from(src.plays(spark), src.audit(spark), src.sheet_files(spark), days, sheet)
+    return report.run_summary(days_frame(spark, days), compared)
 
 
 def digest_preview(spark: SparkSession, base: str, days: Sequence[str] | None = DEFAULT_DAYS,

@@ -73,8 +73,7 @@ def run_audit(
     exports = write_day_csvs(fresh, days, f"{base}/export")
 
     digest_path = write_table(report.digest(stored, spec), f"{base}/digest")
-    share_rows = stored.select("logymd", "heroid").distinct()
-    summary_path = write_table(report.run_summary(days_frame(spark, days), share_rows, stored), f"{base}/summary")
+    summary_path = write_table(report.run_summary(days_frame(spark, days), stored), f"{base}/summary")
 
     republished = history.republish(typed(published, PUBLISHED_COLUMNS), fresh, days_frame(spark, days))
     published_path = write_table(republished, f"{base}/published", partition_by=("logymd",))

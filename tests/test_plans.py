@@ -65,3 +65,19 @@ def test_export_round_trip(spark, data_root, scratch):
     for column in ("reason", "actual_primary"):
         assert back[column].tolist() == expected[column].tolist()
     assert [None if pd.isna(v) else v for v in back["config_roadsort"]] == [None if v is None else v for v in expected["config_roadsort"]]
+
+
+def test_run_summary_counts_each_output_per_requested_day(spark, data_root):
+    # One requested day has no data at all and must still get a row.
+    days = ["2026-03-24", "2026-03-25", "1999-01-01"]
+    for base in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        summary = {r.logymd: r for r in core.run_summary(spark, base, days=days).collect()}
+        shares = dict(core.lane_shares(spark, base, days=days).groupBy("logymd").count().collect())
+        compared = core.comparison(spark, base, days=days)
+        rows = dict(compared.groupBy("logymd").count().collect())
+        differing = dict(compared.where("mismatch").groupBy("logymd").count().collect())
+        assert sorted(summary) == sorted(days)
+        for day in days:
+            r = summary[day]
+            assert (r.share_rows, r.comparison_rows, r.mismatches) == (shares.get(day, 0), rows.get(day, 0), differing.get(day, 0))
+            assert r.all_clear == (r.share_rows > 0 and r.mismatches == 0)
