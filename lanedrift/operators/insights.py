@@ -67,13 +67,22 @@ def persistent_mismatches(compared: DataFrame, k: int) -> DataFrame:
 
 
 def hero_pick_rate(clean: DataFrame) -> DataFrame:
-    """Per day and hero: battles with the hero, plays, and the share of the day's battles."""
-    per_hero = clean.where(F.col("heroid").isNotNull()).groupBy("logymd", "heroid").agg(
-        F.count_distinct("battleid").alias("battles"), F.count(F.lit(1)).alias("plays")
+    """Per day and hero: battles with the hero, plays, and the share of the day's battles.
+
+    One pass over the cohort: plays are first counted per battle and hero, so a
+    battle holds at most one row per hero; one row of each battle is marked,
+    and a day window sums those marks into the day's battle count (battles
+    whose clean plays all lack a hero count there too).
+    """
+    per_battle = clean.groupBy("logymd", "battleid", "heroid").agg(F.count(F.lit(1)).alias("_n"))
+    first_of_battle = F.row_number().over(Window.partitionBy("logymd", "battleid").orderBy(F.asc_nulls_last("heroid"))) == 1
+    per_hero = per_battle.withColumn("_first", first_of_battle.cast("long")).groupBy("logymd", "heroid").agg(
+        F.count(F.lit(1)).alias("battles"), F.sum("_n").alias("plays"), F.sum("_first").alias("_firsts")
     )
-    per_day = clean.groupBy("logymd").agg(F.count_distinct("battleid").alias("_day_battles"))
-    return per_hero.join(per_day, "logymd").select(
-        "logymd", "heroid", "battles", "plays", (F.col("battles") / F.col("_day_battles")).cast("double").alias("pick_rate")
+    day_battles = F.sum("_firsts").over(Window.partitionBy("logymd"))
+    return per_hero.withColumn("_day_battles", day_battles).where(F.col("heroid").isNotNull()).select(
+        "logymd", "heroid", "battles", F.col("plays").cast("bigint").alias("plays"),
+        (F.col("battles") / F.col("_day_battles")).cast("double").alias("pick_rate"),
     )
 
 
@@ -235,32 +244,39 @@ def share_rounding_residue(shares: DataFrame, spec: AuditSpec = DEFAULT_SPEC) ->
 def hero_support_drops(counts: DataFrame, days: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
     """Heroes with shares on a requested day but none on the next calendar day, also requested.
 
-    ``days`` holds the requested days in a ``logymd`` column.
+    ``days`` holds the requested days in a ``logymd`` column. Each hero's days
+    are read in order once (a window over the hero's days, never the whole
+    day), so the next day's plays come from ``lead`` instead of a self-join.
     """
-    supported = counts.where((F.col("total") >= spec.min_support) & F.col("heroid").isNotNull())
-    prev = supported.select(
-        F.date_format(F.date_add(F.to_date("logymd"), 1), "yyyy-MM-dd").alias("logymd"),
-        "heroid",
-        F.col("total").alias("plays_before"),
-    ).join(days, "logymd", "left_semi")
-    now = counts.where(F.col("heroid").isNotNull()).select("logymd", "heroid", F.col("total").alias("plays_now"))
-    joined = prev.join(now, ["logymd", "heroid"], "left")
-    return joined.where(F.coalesce(F.col("plays_now"), F.lit(0)) < spec.min_support).select(
-        "logymd", "heroid", "plays_before", F.coalesce("plays_now", F.lit(0).cast("bigint")).alias("plays_now")
+    by_day = Window.partitionBy("heroid").orderBy("logymd")
+    next_day = F.date_format(F.date_add(F.to_date("logymd"), 1), "yyyy-MM-dd")
+    rows = counts.where(F.col("heroid").isNotNull()).select(
+        "heroid", F.col("total").alias("plays_before"), next_day.alias("_next"),
+        F.lead("logymd").over(by_day).alias("_lead_day"), F.lead("total").over(by_day).alias("_lead_total"),
     )
+    plays_now = F.when(F.col("_lead_day") == F.col("_next"), F.col("_lead_total")).otherwise(F.lit(0).cast("bigint"))
+    drops = rows.where(F.col("plays_before") >= spec.min_support).select(
+        F.col("_next").alias("logymd"), "heroid", "plays_before", plays_now.alias("plays_now")
+    )
+    return drops.where(F.col("plays_now") < spec.min_support).join(days, "logymd", "left_semi")
 
 
 def hero_play_concentration(counts: DataFrame) -> DataFrame:
-    """Per day: plays, distinct heroes, the top hero's share and the top ten's share."""
-    per_hero = counts.select("logymd", "heroid", "total")
-    place = F.row_number().over(Window.partitionBy("logymd").orderBy(F.desc("total"), F.asc_nulls_last("heroid")))
-    top = per_hero.where(F.col("heroid").isNotNull()).withColumn("_place", place).where(F.col("_place") <= 10).groupBy("logymd").agg(
-        F.min_by("heroid", "_place").alias("top_hero"),
-        F.min_by("total", "_place").alias("_top_n"),
-        F.sum("total").alias("_top10_n"),
+    """Per day: plays, distinct heroes, the top hero's share and the top ten's share.
+
+    One window ranks each day's heroes (heroes with plays, not rows), and one
+    aggregation over the same day partition takes the totals and the top ten.
+    """
+    rank = Window.partitionBy("logymd").orderBy(F.col("heroid").isNull(), F.desc("total"), F.asc("heroid"))
+    ranked = counts.select("logymd", "heroid", "total", F.when(F.col("heroid").isNotNull(), F.row_number().over(rank)).alias("_place"))
+    day = ranked.groupBy("logymd").agg(
+        F.sum("total").alias("plays"),
+        F.count("heroid").alias("heroes"),
+        F.max(F.when(F.col("_place") == 1, F.col("heroid"))).alias("top_hero"),
+        F.max(F.when(F.col("_place") == 1, F.col("total"))).alias("_top_n"),
+        F.sum(F.when(F.col("_place") <= 10, F.col("total"))).alias("_top10_n"),
     )
-    day = per_hero.groupBy("logymd").agg(F.sum("total").alias("plays"), F.count("heroid").alias("heroes"))
-    return day.join(top, "logymd", "left").select(
+    return day.select(
         "logymd", F.col("plays").cast("bigint").alias("plays"), F.col("heroes").cast("bigint").alias("heroes"), "top_hero",
         (F.col("_top_n") / F.col("plays")).cast("double").alias("top_share"),
         (F.col("_top10_n") / F.col("plays")).cast("double").alias("top10_share"),
