@@ -53,17 +53,23 @@ def duplicate_audit_rows(audit: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> Da
 
 
 def orphan_battles(plays: DataFrame, audit: DataFrame) -> DataFrame:
-    """Per day: battles only in the play log, only in the battle-server log, and the play rows lost."""
+    """Per day: battles only in the play log, only in the battle-server log, and the play rows lost.
+
+    Both logs are reduced to one row per battle and matched by one full outer
+    join on ``(logymd, battleid)``; each side is already partitioned on that key
+    by its own aggregation, so the join adds no exchange.
+    """
     play_battles = plays.where(F.col("battleid").isNotNull()).groupBy("logymd", "battleid").agg(F.count(F.lit(1)).alias("_rows"))
-    audit_battles = audit.where(F.col("battleid").isNotNull()).select("logymd", "battleid").distinct()
-    plays_only = play_battles.join(audit_battles, ["logymd", "battleid"], "left_anti").groupBy("logymd").agg(
-        F.count(F.lit(1)).alias("plays_only"), F.sum("_rows").cast("bigint").alias("plays_only_rows")
-    )
-    audit_only = audit_battles.join(play_battles, ["logymd", "battleid"], "left_anti").groupBy("logymd").agg(
-        F.count(F.lit(1)).alias("audit_only")
+    audit_battles = audit.where(F.col("battleid").isNotNull()).groupBy("logymd", "battleid").agg(F.lit(True).alias("_in_audit"))
+    matched = play_battles.join(audit_battles, ["logymd", "battleid"], "full")
+    only_plays = F.col("_in_audit").isNull()
+    per_day = matched.groupBy("logymd").agg(
+        F.count_if(only_plays).alias("plays_only"),
+        F.count_if(F.col("_rows").isNull()).alias("audit_only"),
+        F.sum(F.when(only_plays, F.col("_rows"))).cast("bigint").alias("plays_only_rows"),
     )
     days = plays.select("logymd").distinct()
-    return days.join(plays_only, "logymd", "left").join(audit_only, "logymd", "left").select(
+    return days.join(per_day, "logymd", "left").select(
         "logymd",
         F.coalesce("plays_only", _zero()).alias("plays_only"),
         F.coalesce("audit_only", _zero()).alias("audit_only"),
