@@ -39,30 +39,37 @@ def lane_trend(observed: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame
 
 
 def persistent_mismatches(compared: DataFrame, k: int) -> DataFrame:
-    """Heroes differing on at least ``k`` days, with the longest run of consecutive differing days."""
+    """Heroes differing on at least ``k`` days, with the longest run of consecutive differing days.
+
+    One pass over the comparison: a window over each hero's days keeps a running
+    count of differing days, so a differing day's calendar number minus that
+    count labels its run. Counting the runs and then the hero both group on keys
+    that start with the hero, so they reuse the window's partitioning.
+    """
     per_day = compared.groupBy("heroid", "logymd").agg(
         F.max(F.col("mismatch").cast("int")).alias("differs"),
         F.min(F.when(F.col("mismatch"), F.col("reason"))).alias("day_reason"),
     )
-    differing = per_day.where(F.col("differs") == 1)
+    so_far = Window.partitionBy("heroid").orderBy("logymd").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     day_no = F.unix_date(F.to_date("logymd"))
-    by_hero = Window.partitionBy("heroid").orderBy("logymd")
-    runs = (
-        differing.withColumn("_island", day_no - F.row_number().over(by_hero))
-        .groupBy("heroid", "_island")
-        .agg(F.count(F.lit(1)).alias("streak"))
-        .groupBy("heroid")
-        .agg(F.max("streak").cast("int").alias("longest_streak"))
+    runs = per_day.withColumn(
+        "_run", F.when(F.col("differs") == 1, day_no - F.sum("differs").over(so_far))
+    ).groupBy("heroid", "_run").agg(
+        F.count(F.lit(1)).alias("_days"),
+        F.sum("differs").alias("_differing"),
+        F.count_if(F.col("differs") == 1).alias("_streak"),
+        # Days without a difference form the run with a null label; "" sorts before every day.
+        F.when(F.col("_run").isNotNull(), F.max("logymd")).otherwise(F.lit("")).alias("_last_day"),
+        F.max_by("day_reason", "logymd").alias("_last_reason"),
     )
-    last = differing.groupBy("heroid").agg(F.max_by("day_reason", "logymd").alias("last_reason"))
-    totals = per_day.groupBy("heroid").agg(
-        F.count(F.lit(1)).alias("days_compared"), F.sum("differs").cast("bigint").alias("days_differing")
+    heroes = runs.groupBy("heroid").agg(
+        F.sum("_days").cast("bigint").alias("days_compared"),
+        F.sum("_differing").cast("bigint").alias("days_differing"),
+        F.max("_streak").cast("int").alias("longest_streak"),
+        F.max_by("_last_reason", "_last_day").alias("last_reason"),
     )
-    return (
-        totals.where(F.col("days_differing") >= k)
-        .join(runs, "heroid")
-        .join(last, "heroid")
-        .select("heroid", "days_compared", "days_differing", "longest_streak", "last_reason")
+    return heroes.where((F.col("days_differing") >= k) & (F.col("days_differing") > 0)).select(
+        "heroid", "days_compared", "days_differing", "longest_streak", "last_reason"
     )
 
 

@@ -81,3 +81,33 @@ def test_run_summary_counts_each_output_per_requested_day(spark, data_root):
             r = summary[day]
             assert (r.share_rows, r.comparison_rows, r.mismatches) == (shares.get(day, 0), rows.get(day, 0), differing.get(day, 0))
             assert r.all_clear == (r.share_rows > 0 and r.mismatches == 0)
+
+
+def test_persistent_mismatches_match_a_day_by_day_count(spark, data_root):
+    from datetime import date, timedelta
+
+    from lanedrift.plans import insights
+
+    for base in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        rows = core.comparison(spark, base, days=None).select("heroid", "logymd", "mismatch", "reason").collect()
+        days: dict = {}
+        for r in rows:
+            entry = days.setdefault(r.heroid, {}).setdefault(r.logymd, [False, None])
+            if r.mismatch:
+                entry[0] = True
+                entry[1] = r.reason if entry[1] is None else min(entry[1], r.reason)
+        for k in (1, 2):
+            expected = {}
+            for hero, per_day in days.items():
+                differing = sorted(d for d, (differs, _) in per_day.items() if differs)
+                if len(differing) < max(k, 1):
+                    continue
+                longest = run = 1
+                for before, after in zip(differing, differing[1:]):
+                    consecutive = date.fromisoformat(before) + timedelta(days=1) == date.fromisoformat(after)
+                    run = run + 1 if consecutive else 1
+                    longest = max(longest, run)
+                expected[hero] = (len(per_day), len(differing), longest, per_day[differing[-1]][1])
+            got = {r.heroid: (r.days_compared, r.days_differing, r.longest_streak, r.last_reason)
+                   for r in insights.persistent_mismatches(spark, base, k=k).collect()}
+            assert got == expected
