@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,23 +33,27 @@ def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` of every linked node of ``links(a, b)``; a component's name is its smallest node.
 
-    In each round every node joins its smallest neighbour, and links are drawn
-    anew between the joined nodes, until none is left. Each round at least halves
-    the nodes of a component.
+    In each round every node joins the first of its neighbours and itself in a
+    random order, and links are drawn anew between the joined nodes, until none
+    is left. The order changes with the round, so that long chains shrink by
+    about half each time, too.
     """
     edges = written(links.select("a", "b").mapInPandas(_forest, "a bigint, b bigint").distinct(), "links")
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    labels = written(nodes.withColumn("component", F.col("node")), "components")
-    while not edges.isEmpty():
-        both = edges.union(edges.select("b", "a"))
-        parents = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("parent")), "parents")
+    labels = None
+    for step in itertools.count():
+        ends = edges.union(edges.select("b", "a"))
+        order = lambda node: F.struct(F.xxhash64(node, F.lit(step)).alias("order"), F.col(node).alias("node"))
+        first = F.least(F.min(order("b")), F.first(order("a")))
+        parents = written(ends.groupBy("a").agg(first["node"].alias("parent")), "parents")
         up = lambda name: parents.select(F.col("a").alias(name), F.col("parent").alias(f"{name}_parent"))
-        labels = written(
-            labels.join(up("component"), "component", "left").select("node", F.coalesce("component_parent", "component").alias("component")),
-            "components",
-        )
+        labels = parents.select(F.col("a").alias("node"), F.col("parent").alias("root")) if labels is None else labels.join(
+            up("root"), "root", "left"
+        ).select("node", F.coalesce("root_parent", "root").alias("root"))
         edges = written(
             edges.join(up("a"), "a").join(up("b"), "b").select(F.col("a_parent").alias("a"), F.col("b_parent").alias("b")).where("a != b").distinct(),
             "links",
         )
-    return labels
+        if edges.isEmpty():
+            break
+    names = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return written(labels.join(names, "root").select("node", "component"), "components")

@@ -6,7 +6,7 @@
    ranks above the largest value kept need not be drawn.
 2. Equal sets are one node from here on, named by its smallest doc_id.
 3. Signatures are cut into bands. Nodes with an equal band share a bucket. With
-   48 bands of 6 cells, a pair at similarity 0.8 shares none once in two million.
+   30 bands of 5 cells, a pair at similarity 0.8 shares none seven times in a million.
 4. In each bucket nodes are compared with one of them, the hub, never all with
    all; a node takes the hub that it shares most buckets with. Links are
    confirmed on the full sets and joined to groups by union-find. Hubs change
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from lanedrift.llm.components import components
 from lanedrift.llm.shared import slices, spread_bits, written
 
-BANDS, CELLS = 48, 6
-HUB_ROUNDS = 3
+BANDS, CELLS = 30, 5
+HUB_ROUNDS = 2
 _UPPER_TO_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _CHUNK = 1 << 14  # shingles whose permutations are held at once
 
@@ -70,7 +70,7 @@ def super_minhash(shingles: np.ndarray, sizes: np.ndarray, cells: int) -> np.nda
         rows, active = np.arange(len(part)), np.unique(doc)
         is_open = np.ones(len(sizes), dtype=bool)
         for rank in range(cells):
-            drawn = spread_bits(own[rows] + np.uint64(rank + 1) * np.uint64(0x9E3779B97F4A7C15))
+            drawn = spread_bits(own[rows] + np.uint64((rank + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
             swap = rank + ((drawn >> np.uint64(32)) * np.uint64(cells - rank) >> np.uint64(32)).astype(np.int64)
             cell = places[rows, swap]
             places[rows, swap] = places[rows, rank]
