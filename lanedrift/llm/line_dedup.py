@@ -150,3 +150,16 @@ def dedup_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, sure_words: int =
         F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n")).alias("text"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("deleted"),
     )
+
+
+def without_repeats(docs: DataFrame, gram_words: int = GRAM_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
+    """The rows of ``docs`` with repeated passages deleted; rows that lose their last word this way go, too.
+
+    A column ``n_chars`` is brought up to date.
+    """
+    deduped = dedup_lines(docs, gram_words, sure_words).where((F.col("deleted") == 0) | F.col("text").rlike(HAS_WORD))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        changed = F.when(F.col("deleted") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", changed.cast(docs.schema["n_chars"].dataType))
+    return deduped.select(row.alias("row")).select("row.*")

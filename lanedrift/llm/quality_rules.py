@@ -184,4 +184,6 @@ def judge(docs: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame:
 
 def keep_good(docs: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with their own columns."""
-    return judge(docs, limits).where("kept").select("row.*")
+    # A filter on plain columns would be pushed below the measures and repeat them; one on a row number stays where it is.
+    judged = judge(docs, limits).select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return judged.where(F.col("kept") & (F.col("number") >= 0)).select("row.*")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanedrift.llm.line_dedup import dedup_lines
 from lanedrift.llm.line_quality import fit_quality, score_quality
+from lanedrift.llm.main_text import extract_main_text
 from lanedrift.llm.mixing import mix_report
 from lanedrift.llm.near_duplicates import near_duplicates
 from lanedrift.llm.neighbours import nearest
+from lanedrift.llm.personal_data import KINDS, find_personal_data, fit_spans, span_list
+from lanedrift.llm.pieces import encode_texts, load_pieces
 from lanedrift.llm.quality_rules import judge
 from lanedrift.llm.shared import new_folder
 from lanedrift.llm.warc import read_warc, write_warc
@@ -19,6 +24,11 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str = "piece_bpe_32k.model") -> str:
+    """Path of a tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents grouped by nearly equal two-word shingle sets; one of each group is kept."""
     return near_duplicates(_table(spark, sf_dir, "documents"), width=2)
@@ -65,3 +75,28 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_quality(docs, field).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pieces of every document, and whether they decode to its very text."""
+    encoded = encode_texts(_table(spark, sf_dir, "documents"), load_pieces(tokenizer_file()))
+    return encoded.select("row.doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), "exact")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Addresses, IP, card and phone numbers in every document, with their places."""
+    docs = _table(spark, sf_dir, "documents")
+    found = find_personal_data(docs, fit_spans(docs))
+    more = lambda kind: F.transform(F.filter("more", lambda x: x["kind"] == kind), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+    places = lambda kind: F.transform(kind, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+    return found.select(
+        "row.doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(span_list(*[(kind, F.col(kind)) for kind in KINDS]), 256).alias("base_sha256"),
+        span_list(*[(kind, F.array_sort(F.concat(places(kind), more(kind)))) for kind in KINDS]).alias("spans"),
+        F.size("more").cast("long").alias("n_more"),
+    )
