@@ -10,9 +10,9 @@
 4. In each bucket nodes are compared with one of them, the hub, never all with
    all; a node takes the hub that it shares most buckets with. Links are
    confirmed on the full sets and joined to groups by union-find. Hubs change
-   between rounds. Once few buckets hold more than one group, the nodes outside
-   a bucket's largest group are compared with all others in it that are not yet
-   in their group. So no link that could still join two groups is left out.
+   between rounds. In the end the nodes outside their bucket's largest group are
+   compared with all nodes of other groups that share one of their rarest shingles.
+   So no link that could still join two groups is left out.
 
 Defined cases: texts without words have an empty set and are linked with nothing;
 rows without doc_id can't be named in a group and stay alone, with a null group;
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanedrift.llm.components import components
@@ -116,6 +116,31 @@ def _sets(width: int):
     return hashed
 
 
+def possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``members(node, n, group, outside)`` of different groups, one of them outside, that can be similar enough.
+
+    Two similar sets share one of the rarest shingles of each: all but ``percent`` of a set,
+    and one more. Copies with many changes of their own have only those among their rarest,
+    so that they are compared with few others or none.
+    """
+    shingles = members.join(sets, "node").select("node", "n", "group", "outside", F.explode("shingles").alias("shingle"))
+    counted = shingles.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("times > 1")
+    sorted_ = counted.groupBy("node", "n", "group", "outside").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
+    # Shingles that no other member has come first of all and lead to no pair.
+    rest = (F.size("shared") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+    rare = written(
+        sorted_.where(rest > 0).select("node", "n", "group", "outside", F.explode(F.slice("shared", F.lit(1), rest)).alias("one")).select(
+            "node", "n", "group", "outside", "one.shingle"
+        ),
+        "rare-shingles",
+    )
+    other = rare.where("outside").select("shingle", *[F.col(c).alias(f"one_{c}") for c in ("node", "n", "group")])
+    near = rare.join(other, "shingle").where(
+        (F.col("group") != F.col("one_group")) & (100 * F.least("n", "one_n") >= percent * F.greatest("n", "one_n"))
+    )
+    return near.select(F.least("node", "one_node").alias("a"), F.greatest("node", "one_node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id`` and ``kept``, true for the smallest doc_id of each group.
 
@@ -164,10 +189,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         else:
             sizes = named.groupBy("band", "group").agg(F.count(F.lit(1)).alias("nodes"))
             main = sizes.groupBy("band").agg(F.max(F.struct("nodes", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
-            mixed = written(named.join(main.where("groups > 1"), "band").select("band", "node", "n", "group", F.col("main.group").alias("main")), "mixed-buckets")
-            rest = mixed.where("group != main").select("band", *[F.col(c).alias(f"one_{c}") for c in ("node", "n", "group")])
-            near = mixed.join(rest, "band").where((F.col("group") != F.col("one_group")) & alike(F.col("n"), F.col("one_n")))
-            pairs = near.select(F.least("node", "one_node").alias("a"), F.greatest("node", "one_node").alias("b")).distinct()
+            mixed = named.join(main.where("groups > 1"), "band").groupBy("node").agg(
+                F.first("n").alias("n"), F.first("group").alias("group"), F.max(F.col("group") != F.col("main.group")).alias("outside")
+            )
+            pairs = possible_pairs(written(mixed, "mixed-nodes"), sets, percent)
         new = written(confirmed(pairs), "near-links")
         links = new if links is None else links.union(new)
         groups = components(links)
