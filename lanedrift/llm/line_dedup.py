@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanedrift.llm.shared import SPACES, spread_bits, words
+from lanedrift.llm.shared import SPACES, spread_bits, words, written
 
 GRAM_WORDS = 25
 SURE_WORDS = 50
@@ -119,7 +119,7 @@ def repeated_runs(docs: DataFrame, gram_words: int = GRAM_WORDS, sure_words: int
         "doc_id bigint, text_hash bigint, gram bigint, first int, last int, left array<bigint>, right array<bigint>",
     )
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", F.col("first").alias("line"))
-    found = found.withColumn("place", place)
+    found = written(found.withColumn("place", place), "fingerprints")
     origins = found.groupBy("gram").agg(
         F.min(F.struct("place", F.col("left").alias("left"), F.col("right").alias("right"))).alias("origin"), F.count(F.lit(1)).alias("n")
     ).where("n > 1")
