@@ -1,27 +0,0 @@
-"""Column expressions shared by the operators; all run inside the JVM."""
-
-from lanedrift.functions.lanes import (
-    declared_lane_labels,
-    lane_count_columns,
-    lane_name,
-    observed_lane_columns,
-    ranked_lanes,
-    lane_share_columns,
-    percent_text,
-    reason_text,
-    rounded_share,
-    strip_unicode,
-)
-
-__all__ = [
-    "declared_lane_labels",
-    "lane_count_columns",
-    "lane_name",
-    "observed_lane_columns",
-    "ranked_lanes",
-    "lane_share_columns",
-    "percent_text",
-    "reason_text",
-    "rounded_share",
-    "strip_unicode",
-]

@@ -78,15 +78,17 @@ def exclude_flagged(plays: DataFrame, audit: DataFrame) -> DataFrame:
 def roster_counts(audit: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
     """Per battle: distinct accounts, distinct human accounts, distinct heroes and rows.
 
-    Exact distinct counts among valid rows; a null ``fake_ai`` is not human.
+    Exact distinct counts among valid rows; a null ``fake_ai`` is not human. Each
+    battle's ids are gathered in sets, which takes one exchange and no copies of the
+    rows; a battle has about ten participants.
     """
     return (
         valid_audit_rows(audit, spec)
         .groupBy("logymd", "battleid")
         .agg(
-            F.count_distinct("accountid").alias("accounts"),
-            F.count_distinct(F.when(F.col("fake_ai") == 0, F.col("accountid"))).alias("humans"),
-            F.count_distinct("heroid").alias("heroes"),
+            F.size(F.collect_set("accountid")).cast("long").alias("accounts"),
+            F.size(F.collect_set(F.when(F.col("fake_ai") == 0, F.col("accountid")))).cast("long").alias("humans"),
+            F.size(F.collect_set("heroid")).cast("long").alias("heroes"),
             F.count(F.lit(1)).alias("audit_rows"),
         )
     )

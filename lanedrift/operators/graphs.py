@@ -51,27 +51,22 @@ def connected_accounts(edges: DataFrame, node: str = "accountid", link: str = "l
     return labels.select(F.col("node").alias(node), F.col("label").alias("community"))
 
 
-def account_communities(clean: DataFrame, link_by: tuple[str, ...] = ("battle",)) -> DataFrame:
-    """Communities of accounts in the clean cohort linked by shared battles (and optionally heroes).
+def account_communities(clean: DataFrame, min_shared: int = 2) -> DataFrame:
+    """Communities of accounts of the clean cohort, linked when they shared at least ``min_shared`` battles.
 
-    Linking by ``hero`` as well joins every pair of accounts that ever played the
-    same hero, which in practice merges most accounts; battles alone find the
-    groups that actually play together.
+    One shared battle says little, as matchmaking brings strangers together. Pairs
+    are counted inside battles, whose roster is complete and so has ten accounts.
     """
-    parts = []
-    if "battle" in link_by:
-        parts.append(clean.select("accountid", F.concat_ws(":", F.lit("b"), "logymd", F.col("battleid").cast("string")).alias("link")))
-    if "hero" in link_by:
-        parts.append(clean.select("accountid", F.concat(F.lit("h:"), F.col("heroid").cast("string")).alias("link")))
-    edges = parts[0]
-    for extra in parts[1:]:
-        edges = edges.unionByName(extra)
-    edges = edges.where(F.col("accountid").isNotNull() & F.col("link").isNotNull())
+    known = clean.where(F.col("accountid").isNotNull())
+    seats = known.select("logymd", "battleid", "accountid").distinct()
+    others = seats.withColumnRenamed("accountid", "other")
+    pairs = seats.join(others, ["logymd", "battleid"]).where("accountid < other").groupBy("accountid", "other").agg(
+        F.count(F.lit(1)).alias("shared")
+    ).where(F.col("shared") >= min_shared)
+    link = F.concat_ws(":", F.col("accountid").cast("string"), F.col("other").cast("string"))
+    edges = pairs.select(F.explode(F.array("accountid", "other")).alias("accountid"), link.alias("link"))
     members = connected_accounts(edges)
-    stats = clean.where(F.col("accountid").isNotNull()).groupBy("accountid").agg(
-        F.count(F.lit(1)).alias("plays"), F.count_distinct("battleid").alias("battles")
-    )
-    sizes = members.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
-    return members.join(stats, "accountid").join(sizes, "community").select(
-        "accountid", "community", "community_size", "plays", "battles"
-    )
+    stats = known.groupBy("accountid").agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("battleid").alias("battles"))
+    placed = stats.join(members, "accountid", "left").withColumn("community", F.coalesce("community", "accountid"))
+    sizes = placed.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
+    return placed.join(sizes, "community").select("accountid", "community", "community_size", "plays", "battles")

@@ -203,7 +203,10 @@ def cohort_effect(eligible: DataFrame, clean: DataFrame, spec: AuditSpec = DEFAU
     cl = share_ops.lane_counts(clean, spec)
     cl_sh = cl.select("logymd", "heroid", F.col("total").alias("clean"), *lane_share_columns(spec=spec))
     cl_sh = cl_sh.withColumn("_primary", F.get(ranked_lanes(spec), 0)["lane"])
-    joined = elig_sh.join(cl_sh, ["logymd", "heroid"], "left").withColumn("clean", F.coalesce("clean", F.lit(0).cast("bigint")))
+    # A null hero is a group like others.
+    cl_sh = cl_sh.withColumnsRenamed({"logymd": "_logymd", "heroid": "_heroid"})
+    same = (F.col("logymd") == F.col("_logymd")) & F.col("heroid").eqNullSafe(F.col("_heroid"))
+    joined = elig_sh.join(cl_sh, same, "left").withColumn("clean", F.coalesce("clean", F.lit(0).cast("bigint")))
     enough = F.col("clean") >= spec.min_support
     shift = F.greatest(*[F.abs(F.col(f"e_{lane}") - F.col(f"{lane}_lane_pct")) for lane in _lanes(spec)])
     return joined.select(

@@ -103,11 +103,6 @@ def complete_battles(spark: SparkSession, base: str, days: Sequence[str] | None
     return cohort.complete_battles(scan_audit(TableSource(base).audit(spark), _days(days)))
 
 
-def incomplete_battle_reasons(spark: SparkSession, base: str, days: Sequence[str] | None = DEFAULT_DAYS) -> DataFrame:
-    """Battles failing the roster check, with the reason."""
-    return cohort.incomplete_battle_reasons(scan_audit(TableSource(base).audit(spark), _days(days)))
-
-
 def clean_plays(spark: SparkSession, base: str, days: Sequence[str] | None = DEFAULT_DAYS) -> DataFrame:
     """The trusted cohort of the requested days."""
     src = TableSource(base)

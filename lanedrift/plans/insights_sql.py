@@ -203,8 +203,8 @@ SELECT es.logymd, es.heroid, es.plays AS eligible_plays, COALESCE(cs.plays, 0) A
   CASE WHEN cs.plays >= 10 THEN greatest(abs(es.gold_lane_pct - cs.gold_lane_pct), abs(es.mid_lane_pct - cs.mid_lane_pct),
     abs(es.roam_lane_pct - cs.roam_lane_pct), abs(es.jungle_lane_pct - cs.jungle_lane_pct), abs(es.exp_lane_pct - cs.exp_lane_pct)) END AS max_shift
 FROM es JOIN ep ON es.logymd = ep.logymd AND es.heroid IS NOT DISTINCT FROM ep.heroid
-LEFT JOIN cs ON es.logymd = cs.logymd AND es.heroid = cs.heroid
-LEFT JOIN cp ON es.logymd = cp.logymd AND es.heroid = cp.heroid"""
+LEFT JOIN cs ON es.logymd = cs.logymd AND es.heroid IS NOT DISTINCT FROM cs.heroid
+LEFT JOIN cp ON es.logymd = cp.logymd AND es.heroid IS NOT DISTINCT FROM cp.heroid"""
 
 HERO_PAIR_COOCCURRENCE_SQL = f"""WITH {cohort_ctes(ALL_PLAY_DAYS)},
 s AS (SELECT DISTINCT logymd, battleid, heroid FROM clean WHERE heroid IS NOT NULL),

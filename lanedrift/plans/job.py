@@ -27,7 +27,7 @@ from lanedrift.operators import cohort, history, reconcile, report, shares
 from lanedrift.plans.core import DEFAULT_SHEET
 from lanedrift.session import build_session
 from lanedrift.sinks.files import write_day_csvs, write_table
-from lanedrift.sources.sheets import sheet_config
+from lanedrift.sources.sheets import read_sheet_folder, sheet_config
 from lanedrift.sources.tables import PUBLISHED_COLUMNS, TableSource, day_range, days_frame, scan_audit, scan_plays, typed
 from lanedrift.spec import DEFAULT_SPEC, AuditSpec
 
@@ -43,6 +43,23 @@ class RunOutputs:
     published: str
 
 
+def publish_days(spark: SparkSession, published: DataFrame, fresh: DataFrame, days: Sequence[str], path: str) -> str:
+    """Replaces the requested days of the stored table at ``path``; a day without differences keeps no rows.
+
+    Each day has a folder of its own, so the files of other days stay as they are. The
+    first run starts the table from the rows published earlier.
+    """
+    earlier = typed(published, PUBLISHED_COLUMNS)
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        write_table(earlier, path, partition_by=("logymd",))
+    renewed = history.republish(earlier, fresh, days_frame(spark, days))
+    for day in days:
+        write_table(renewed.where(F.col("logymd") == day).drop("logymd").coalesce(1), f"{path}/logymd={day}")
+    return path
+
+
 def run_audit(
     spark: SparkSession,
     plays: DataFrame,
@@ -53,12 +70,14 @@ def run_audit(
     sheet: str,
     out: str,
     spec: AuditSpec = DEFAULT_SPEC,
+    table: str | None = None,
 ) -> RunOutputs:
     """Compares the requested days with the sheet and writes every output under ``out``.
 
     Outputs: the comparison table, one CSV export per day, the digest messages,
-    the run summary and a new snapshot of the published table in which the
-    requested days are replaced (days with no differences keep no rows).
+    the run summary, and the requested days of the stored table at ``table``
+    (``<out>/published`` by default). A run that stopped can be repeated into the
+    same folders.
     """
     days = list(dict.fromkeys(days))
     base = out.rstrip("/")
@@ -75,8 +94,7 @@ def run_audit(
     digest_path = write_table(report.digest(stored, spec), f"{base}/digest")
     summary_path = write_table(report.run_summary(days_frame(spark, days), stored), f"{base}/summary")
 
-    republished = history.republish(typed(published, PUBLISHED_COLUMNS), fresh, days_frame(spark, days))
-    published_path = write_table(republished, f"{base}/published", partition_by=("logymd",))
+    published_path = publish_days(spark, published, fresh, days, (table or f"{base}/published").rstrip("/"))
     return RunOutputs(comparison_path, exports, digest_path, summary_path, published_path)
 
 
@@ -99,6 +117,7 @@ def run_pending(
     last_day: str,
     sheet: str = DEFAULT_SHEET,
     spec: AuditSpec = DEFAULT_SPEC,
+    files: DataFrame | None = None,
 ) -> RunOutputs | None:
     """Restart after a stop: recompute exactly the window days without a successful finished run.
 
@@ -117,8 +136,8 @@ def run_pending(
     run_id = time.time_ns() // 1000
     started = datetime.now(timezone.utc).replace(tzinfo=None)
     try:
-        outputs = run_audit(spark, tables.plays(spark), tables.audit(spark), tables.sheet_files(spark), tables.published(spark),
-                            days, sheet, f"{out_root.rstrip('/')}/run_id={run_id}", spec)
+        outputs = run_audit(spark, tables.plays(spark), tables.audit(spark), tables.sheet_files(spark) if files is None else files, tables.published(spark),
+                            days, sheet, f"{out_root.rstrip('/')}/run_id={run_id}", spec, table=f"{out_root.rstrip('/')}/published")
     except Exception:
         outcome = spark.createDataFrame([(run_id, d, started, None, "failed", None) for d in days], RUN_LOG_SCHEMA)
         outcome.write.mode("append").parquet(runs_folder)
@@ -139,19 +158,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--pending", nargs=2, metavar=("FIRST", "LAST"),
                         help="instead of --days, recompute the days of this window without a successful run")
     parser.add_argument("--runs", help="folder where --pending records each run's outcome")
-    parser.add_argument("--sheet", default=DEFAULT_SHEET, help="path of the sheet in sheet_files")
-    parser.add_argument("--out", required=True, help="new folder for this run's outputs")
+    parser.add_argument("--sheet", default=DEFAULT_SHEET, help="path of the sheet in sheet_files or the sheet folder")
+    parser.add_argument("--sheet-folder", help="read the sheets from this folder instead of the sheet_files table")
+    parser.add_argument("--out", required=True, help="folder for the outputs; a repeated run replaces them")
+    parser.add_argument("--published-table", help="stored table whose days are replaced; under --out by default")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if bool(args.days) == bool(args.pending) or (args.pending and not args.runs):
         parser.error("give either --days, or --pending with --runs")
     spark = build_session(args.master)
     src = TableSource(args.tables)
+    files = read_sheet_folder(spark, args.sheet_folder) if args.sheet_folder else src.sheet_files(spark)
     if args.pending:
-        outputs = run_pending(spark, src, args.runs, args.out, args.pending[0], args.pending[1], args.sheet)
+        outputs = run_pending(spark, src, args.runs, args.out, args.pending[0], args.pending[1], args.sheet, files=files)
     else:
-        outputs = run_audit(spark, src.plays(spark), src.audit(spark), src.sheet_files(spark), src.published(spark),
-                            args.days, args.sheet, args.out)
+        outputs = run_audit(spark, src.plays(spark), src.audit(spark), files, src.published(spark),
+                            args.days, args.sheet, args.out, table=args.published_table)
     print(json.dumps(None if outputs is None else outputs.__dict__))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanedrift.operators import cohort, quality
-from lanedrift.plans.core import DEFAULT_DAYS, clean_plays_from
+from lanedrift.plans.core import DEFAULT_DAYS
 from lanedrift.sources.tables import TableSource, day_text, days_frame, scan_audit, scan_plays, select_days
 
 
@@ -69,10 +69,20 @@ def null_field_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _every_day(spark: SparkSession, base: str, days: Sequence[str] | None, counts: DataFrame) -> DataFrame:
+    """``counts`` with a row of zeros for every requested day that has none; all days of the play log by default."""
+    chosen = _days(days)
+    if chosen is None:
+        wanted = TableSource(base).plays(spark).select("logymd").where("logymd is not null").distinct()
+    else:
+        wanted = days_frame(spark, chosen)
+    return wanted.join(counts, "logymd", "left").fillna(0)
+
+
 def zone_disagreements(spark: SparkSession, base: str, days: Sequence[str] | None = None) -> DataFrame:
     """Play and battle-server zones that disagree for the same account and battle, per day."""
     plays = scan_plays(TableSource(base).plays(spark), _days(days))
-    return quality.zone_disagreements(plays, _audit_on_play_days(spark, base, days))
+    return _every_day(spark, base, days, quality.zone_disagreements(plays, _audit_on_play_days(spark, base, days)))
 
 
 def ai_accounts(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +95,7 @@ def flagged_play_loss(spark: SparkSession, base: str, days: Sequence[str] | None
     """Eligible plays removed per day by the AI-account exclusion."""
     src = TableSource(base)
     eligible = cohort.eligible_plays(scan_plays(src.plays(spark), _days(days)))
-    return quality.flagged_play_loss(eligible, _audit_on_play_days(spark, base, days))
+    return _every_day(spark, base, days, quality.flagged_play_loss(eligible, _audit_on_play_days(spark, base, days)))
 
 
 def ai_battle_rate(spark: SparkSession, base: str, days: Sequence[str] | None = None) -> DataFrame:
@@ -115,7 +125,3 @@ def flagged_teammate_plays(spark: SparkSession, base: str, days: Sequence[str] |
     eligible = cohort.eligible_plays(plays)
     return quality.flagged_teammate_plays(eligible, audit, cohort.clean_plays(plays, audit))
 
-
-def clean_for(spark: SparkSession, base: str, days: Sequence[str] | None) -> DataFrame:
-    src = TableSource(base)
-    return clean_plays_from(src.plays(spark), src.audit(spark), days)

@@ -78,9 +78,10 @@ ZONE_DISAGREEMENTS_SQL = f"""WITH p AS (
   SELECT logymd, battleid, accountid, list_sort(list_distinct(list(zoneid))) AS z FROM battle_audit
   WHERE battleid IS NOT NULL AND accountid IS NOT NULL AND {PLAY_DAYS_FILTER} GROUP BY logymd, battleid, accountid
 )
-SELECT p.logymd, COUNT(*) AS matched, COUNT(*) FILTER (WHERE p.z <> a.z) AS disagreeing
-FROM p JOIN a ON p.logymd = a.logymd AND p.battleid = a.battleid AND p.accountid = a.accountid
-GROUP BY p.logymd"""
+SELECT d.logymd, COUNT(a.battleid) AS matched, COUNT(*) FILTER (WHERE p.z <> a.z) AS disagreeing
+FROM (SELECT DISTINCT logymd FROM battle_plays WHERE logymd IS NOT NULL) d LEFT JOIN p ON p.logymd = d.logymd
+LEFT JOIN a ON p.logymd = a.logymd AND p.battleid = a.battleid AND p.accountid = a.accountid
+GROUP BY d.logymd"""
 
 AI_ACCOUNTS_SQL = """WITH f AS (
   SELECT accountid, COUNT(DISTINCT logymd) AS flagged_days, COUNT(DISTINCT battleid) AS flagged_battles
@@ -95,10 +96,11 @@ FROM f JOIN b ON f.accountid = b.accountid LEFT JOIN p ON f.accountid = p.accoun
 
 FLAGGED_PLAY_LOSS_SQL = f"""WITH {cohort_ctes(PLAY_DAYS_FILTER)},
 removed AS (SELECT * FROM eligible EXCEPT ALL SELECT * FROM unflagged)
-SELECT e.logymd, e.eligible,
+SELECT d.logymd, COALESCE(e.eligible, 0) AS eligible,
   COALESCE(r.removed, 0) AS removed, COALESCE(r.removed_in_complete, 0) AS removed_in_complete,
   COALESCE(r.accounts, 0) AS accounts
-FROM (SELECT logymd, COUNT(*) AS eligible FROM eligible GROUP BY logymd) e
+FROM (SELECT DISTINCT logymd FROM battle_plays WHERE logymd IS NOT NULL) d
+LEFT JOIN (SELECT logymd, COUNT(*) AS eligible FROM eligible GROUP BY logymd) e ON e.logymd = d.logymd
 LEFT JOIN (
   SELECT logymd, COUNT(*) AS removed,
     COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM complete c WHERE c.logymd = removed.logymd AND c.battleid = removed.battleid)) AS removed_in_complete,

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -61,23 +63,29 @@ def split_records(text: str) -> list[list[str]]:
 
     Records end at ``\\n`` or ``\\r\\n``; blank lines are not records.
     """
+    csv.field_size_limit(sys.maxsize)
+    # The reader would also end a record at a lone carriage return, so another character stands in for it.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    text = re.sub(r"\r(?!\n)", stand_in, text)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter="\t", quotechar='"', doublequote=True, strict=False)
-    return [row for row in reader if row]
+    return [[field.replace(stand_in, "\r") for field in row] for row in reader if row]
 
 
-def _record_batches(batches: Iterator[pd.DataFrame], encodings: Sequence[str], strict: bool) -> Iterator[pd.DataFrame]:
+def _record_batches(batches: Iterator[pd.DataFrame], encodings: Sequence[str], least_fields: int | None) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             if content is None:
-                if strict:
+                if least_fields is not None:
                     raise ValueError(f"configuration sheet not found: {path}")
                 continue
             encoding, text = detect_encoding(bytes(content), encodings)
             if encoding is None:
-                if strict:
+                if least_fields is not None:
                     raise ValueError(f"configuration sheet {path} decodes in none of {list(encodings)}")
                 continue
             records = split_records(text)
+            if least_fields is not None and max(map(len, records), default=0) < least_fields:
+                raise ValueError(f"configuration sheet too narrow: {path} has no record of {least_fields} fields")
             yield pd.DataFrame(
                 {
                     "path": [path] * len(records),
@@ -91,12 +99,13 @@ def _record_batches(batches: Iterator[pd.DataFrame], encodings: Sequence[str], s
 def sheet_records(files: DataFrame, spec: AuditSpec = DEFAULT_SPEC, strict: bool = False) -> DataFrame:
     """Every record of every decodable sheet, numbered from 0 in file order, preamble included.
 
-    With ``strict`` a missing or undecodable file fails the job instead of being skipped.
+    With ``strict`` a missing or undecodable file, or one without a record of
+    ``sheet_min_fields`` fields, fails the job instead of being skipped.
     """
     encodings = tuple(spec.sheet_encodings)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _record_batches(batches, encodings, strict)
+        return _record_batches(batches, encodings, spec.sheet_min_fields if strict else None)
 
     return files.select("path", "content").mapInPandas(decode, RECORD_SCHEMA)
 
@@ -120,11 +129,13 @@ def sheet_encodings(files: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFra
 
 
 def _id_is_integer(field0):
-    return F.coalesce(F.regexp_replace(field0, r"(?U)^\s+|\s+$", "").rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+    """Digits with an optional sign, within the range of a bigint."""
+    digits = F.regexp_replace(field0, r"(?U)^\s+|\s+$", "").rlike(r"^[+-]?[0-9]+$")
+    return F.coalesce(digits, F.lit(False)) & _id_value(field0).isNotNull()
 
 
 def _id_value(field0):
-    return F.regexp_replace(field0, r"(?U)^\s+|\s+$", "").cast("bigint")
+    return F.regexp_replace(field0, r"(?U)^\s+|\s+$", "").try_cast("bigint")
 
 
 def sheet_checks(files: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:

@@ -21,20 +21,37 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lanedrift.sources.tables import TableSource
+
 # Marker column set on the row that stands for "this day has no result rows".
 EMPTY_DAY = "_empty_day"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of one table: every Parquet file named ``name`` (or inside folder ``name``) under ``folder``."""
+    """A file stream of the table ``name`` in ``folder``.
+
+    The table is a folder of part files, with or without folders by day, or one or more
+    files whose names begin with ``name``.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", name).option("recursiveFileLookup", "true").parquet(folder)
+    path = TableSource(folder).path(name)
+    return reader.parquet(path if _is_folder(spark, path, schema) else f"{folder.rstrip('/')}/{name}*")
+
+
+def _is_folder(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether ``path`` is a folder with files; only a folder itself, not a pattern, tells its days to Spark."""
+    try:
+        files = spark.read.schema(schema).parquet(path).inputFiles()
+    except AnalysisException:
+        return False
+    return any(f"{path.rsplit('/', 1)[-1]}/" in file for file in files)
 
 
 def land(batch: DataFrame, keys: list[str], path: str) -> None:
@@ -49,10 +66,11 @@ def land(batch: DataFrame, keys: list[str], path: str) -> None:
 
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType, days: DataFrame) -> DataFrame:
-    """Landed partials of the given days across all batches."""
+    """Landed partials of the given days across all batches; only these days' folders are read."""
+    touched = [row.logymd for row in days.collect()]  # calendar days of one batch
     full = T.StructType([f for f in schema.fields if f.name != "logymd"] + [T.StructField("n", T.LongType()), T.StructField("logymd", T.StringType())])
     landed = spark.read.schema(full).option("basePath", path).parquet(path + "/batch=*")
-    return landed.join(F.broadcast(days), "logymd", "left_semi")
+    return landed.where(F.col("logymd").isin(touched))
 
 
 def replace_days(result: DataFrame, days: DataFrame, path: str) -> None:

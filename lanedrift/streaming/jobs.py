@@ -55,8 +55,8 @@ def _work_folder(spark: SparkSession, work: str | None, name: str) -> str:
 
 
 def _both_logs(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
-    plays = stream_table(spark, folder, "battle_plays*", PLAY_SCHEMA, files_per_batch).withColumn("kind", F.lit("play"))
-    audit = stream_table(spark, folder, "battle_audit*", AUDIT_SCHEMA, files_per_batch).withColumn("kind", F.lit("audit"))
+    plays = stream_table(spark, folder, "battle_plays", PLAY_SCHEMA, files_per_batch).withColumn("kind", F.lit("play"))
+    audit = stream_table(spark, folder, "battle_audit", AUDIT_SCHEMA, files_per_batch).withColumn("kind", F.lit("audit"))
     return plays.unionByName(audit, allowMissingColumns=True)
 
 
@@ -108,7 +108,7 @@ def streaming_flagged_accounts(spark: SparkSession, folder: str, work: str | Non
         )
         replace_days(result, days, f"{work}/result")
 
-    run_to_end(stream_table(spark, folder, "battle_audit*", AUDIT_SCHEMA, files_per_batch), handle, f"{work}/checkpoint")
+    run_to_end(stream_table(spark, folder, "battle_audit", AUDIT_SCHEMA, files_per_batch), handle, f"{work}/checkpoint")
     return read_result(spark, f"{work}/result", FLAGGED_SCHEMA)
 
 
@@ -126,7 +126,7 @@ def streaming_late_rows(spark: SparkSession, folder: str, work: str | None = Non
         result = landed.groupBy("logymd", "end_day").agg(F.sum("n").cast("long").alias("plays"), F.count_distinct("battleid").alias("battles"))
         replace_days(result, days, f"{work}/result")
 
-    run_to_end(stream_table(spark, folder, "battle_plays*", PLAY_SCHEMA, files_per_batch), handle, f"{work}/checkpoint")
+    run_to_end(stream_table(spark, folder, "battle_plays", PLAY_SCHEMA, files_per_batch), handle, f"{work}/checkpoint")
     return read_result(spark, f"{work}/result", LATE_SCHEMA)
 
 
