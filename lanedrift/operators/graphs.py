@@ -1,10 +1,9 @@
 """Communities of accounts that play together, by connected components on Spark.
 
-Accounts and battles form a bipartite graph (an account links to every battle
-it played). Components are found by min-label propagation: each round a battle
-takes the smallest label of its accounts, and each account the smallest label
-of its battles. No pair of accounts is ever materialised, so a battle with many
-rows costs one partial aggregate per task. After each round every account also
+Two accounts are linked when they shared enough battles; pairs are counted inside
+complete battles, which have ten players. Components are found by min-label
+propagation: each round a link takes the smallest label of its accounts, and each
+account the smallest label of its links. After each round every account also
 takes the label of its label (pointer jumping), which shortens long chains
 from a number of rounds linear in their length to about its logarithm. Labels
 only fall and stay inside a component, so rounds continue until no label

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from lanedrift.functions.lanes import lane_share_columns
 from lanedrift.operators import estimates as estimate_ops
-from lanedrift.operators import reconcile, shares
+from lanedrift.operators import graphs, reconcile, shares
 from lanedrift.plans import core, estimates
 from lanedrift.sources.sheets import sheet_config
 from lanedrift.sources.tables import TableSource
@@ -109,11 +109,14 @@ def test_clusters_and_communities(spark, data_root):
     clusters = estimates.hero_lane_clusters(spark, base)
     assert clusters.select("cluster").distinct().count() <= 5
     assert clusters.where(F.col("distance") < 0).count() == 0
-    communities = estimates.account_hero_communities(spark, base, days=["2026-03-25"])
     clean = core.clean_plays(spark, base, days=["2026-03-25"])
-    # Every account in a battle shares that battle's community.
+    # When one shared battle links accounts, every account in a battle shares that battle's community.
+    communities = graphs.account_communities(clean, min_shared=1)
     per_battle = clean.where("accountid IS NOT NULL").join(communities, "accountid").groupBy("battleid").agg(
         F.count_distinct("community").alias("n")
     )
     assert per_battle.where("n > 1").count() == 0
     assert communities.where(F.col("community") > F.col("accountid")).count() == 0
+    by_default = estimates.account_hero_communities(spark, base, days=["2026-03-25"])
+    assert by_default.count() == communities.count()
+    assert by_default.select("community").distinct().count() > communities.select("community").distinct().count()
