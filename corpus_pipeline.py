@@ -22,7 +22,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deletes runs of lines that an earlier document holds; documents of which nothing is left go."""
+    """Deletes passages that an earlier document holds; documents of which nothing is left go."""
     return without_repeats(docs)
 
 

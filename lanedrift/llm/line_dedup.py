@@ -1,155 +1,227 @@
-"""Deletes runs of lines that an earlier document, or an earlier part of the same one, already holds.
+"""Deletes passages that an earlier document, or an earlier part of the same one, already holds.
 
-Winnowing over line hashes. A gram is a run of whole lines with at least
-``gram_words`` words. In every shortest run of lines with at least
-``sure_words`` words, the gram with the smallest hash is selected as a
-fingerprint. Two documents that share such a run select the same fingerprint in
-it, so a shared run of ``sure_words`` words is always found; one shorter than
-``gram_words`` never is.
+A passage is a run of at least ``sure_words`` words, wherever in a line it begins
+or ends. Every window of so many words is looked for in the whole corpus, and its
+words are deleted where an earlier place holds the same window. Order is by doc_id,
+then text, then word, so the first copy of each passage stays.
 
-Equal fingerprints are joined by position: each occurrence with the first one,
-never all pairs. The match is extended over equal lines both ways, as far as the
-next fingerprint takes over, and the later copy's lines are deleted. Order is by
-doc_id, then text, then line. As every deleted line equals an earlier one, the
-first copy of each passage stays.
+Most windows occur once, and winnowing leaves them out. Each window selects the
+gram of ``gram_words`` words with the smallest hash in it; equal windows select
+equal grams. The neighbouring windows that select one gram form a stretch.
 
-Spark hashes the lines and joins the fingerprints; Python sees only the hash and
-word count of each line.
+1. Stretches whose gram occurs once hold no repeated window.
+2. A stretch that equals an earlier one is repeated as a whole.
+3. The windows of the other stretches are hashed one by one. Each hash has a first
+   place of its own, so what follows or precedes a frequent sentence is compared
+   with all places that hold it, and never pair by pair.
 
 Defined cases: a null text stays null, and texts without repeated passages stay
-as they are, blank lines included; a null doc_id sorts last; rows with equal id
-and text count as one document and are treated alike.
+as they are; blank lines stay, and lines that lose all words go; a passage that
+overlaps its own copy stays once; a null doc_id sorts last; rows with equal id and
+text count as one document and are treated alike.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanedrift.llm.shared import SPACES, spread_bits, words, written
+from lanedrift.llm.shared import SPACES, spread_bits, written
 
 GRAM_WORDS = 25
 SURE_WORDS = 50
 HAS_WORD = r"[^\x20\x09-\x0D]"
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+_IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
+_PART_BYTES = 1 << 19  # text that is hashed at once
+_ODD = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=4)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse."""
+    return tuple(np.cumprod(np.full(1 << bits, x, dtype=np.uint64)) for x in (_ODD, pow(_ODD, -1, 1 << 64)))
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of ``values[start:end]`` for each start and end; long runs cost no more than short ones."""
+    up, down = _powers(len(values).bit_length())
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)], dtype=np.uint64)])
+    return spread_bits((running[ends] - running[starts]) * down[starts])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts, and where each text's words begin, with the end of the last."""
+    texts = texts.cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if offsets[0] == offsets[-1]:
+        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    inside = ~_IS_SPACE[data]
+    parted = np.ones(len(data) + 1, dtype=bool)  # no word goes on over this place
+    parted[1:-1] = ~(inside[1:] & inside[:-1])
+    parted[offsets] = True
+    starts, ends = np.flatnonzero(inside & parted[:-1]), np.flatnonzero(inside & parted[1:]) + 1
+    return run_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends), np.searchsorted(starts, offsets)
+
+
+def stretches(hashes: np.ndarray, bounds: np.ndarray, gram_words: int, sure_words: int) -> tuple[np.ndarray, ...]:
+    """First and last window, hash of the gram and hash of all words, for every stretch of texts given by their words' hashes."""
+    inside = np.arange(sure_words, len(hashes) + 1) <= np.repeat(bounds[1:], np.diff(bounds))[: max(len(hashes) - sure_words + 1, 0)]
+    windows = np.flatnonzero(inside)
+    if not len(windows):
+        return windows, windows, np.empty(0, np.uint64), np.empty(0, np.uint64)
+    starts = np.arange(len(hashes) - gram_words + 1)
+    grams = run_hashes(hashes, starts, starts + gram_words)
+    # The first of the smallest grams, so that equal windows select the same place in them.
+    chosen = np.arange(len(inside))
+    chosen = (chosen + np.lib.stride_tricks.sliding_window_view(grams, sure_words - gram_words + 1).argmin(axis=1))[windows]
+    changes = chosen[1:] != chosen[:-1]
+    first, last = windows[np.r_[True, changes]], windows[np.r_[changes, True]]
+    return first, last, grams[chosen[np.r_[True, changes]]], run_hashes(hashes, first, last + sure_words)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in smaller ones of about ``_PART_BYTES`` of text; a longer text comes alone."""
+    for batch in batches:
+        sizes = np.array(pc.binary_length(batch["text"]).fill_null(0), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PART_BYTES)) + 1
+        for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+            if end > begin:
+                yield batch.slice(begin, end - begin)
+
+
+def _rows(part: pa.RecordBatch, owner: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """``doc_id`` and ``text_hash`` of each row's document, and further columns."""
+    arrays = {name: part[name].take(pa.array(owner)) for name in ("doc_id", "text_hash")}
+    return pa.RecordBatch.from_pydict(arrays | {name: pa.array(x.view(np.int64)) for name, x in columns.items()})
+
+
+def _stretches(gram_words: int, sure_words: int):
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            hashes, bounds = word_hashes(part["text"])
+            first, last, grams, whole = stretches(hashes, bounds, gram_words, sure_words)
+            owner = np.searchsorted(bounds, first, side="right") - 1
+            yield _rows(part, owner, gram=grams, whole=whole, first=first - bounds[owner], last=last - bounds[owner])
 
+    return select
 
-def select_fingerprints(hashes: np.ndarray, counts: np.ndarray, gram_words: int, sure_words: int) -> list[tuple[int, int, int]]:
-    """(first line, last line, hash) of the selected grams of one document, from its lines' hashes and word counts."""
-    n, total = len(hashes), np.concatenate([[0], np.cumsum(counts)])
-    last = np.searchsorted(total, total[:n] + gram_words) - 1  # n: no gram starts here
-    until = np.searchsorted(total, total[:n] + sure_words) - 1
-    starts = np.flatnonzero(last < n)
-    if not len(starts):
-        return []
-    # A polynomial over the lines' hashes, taken from running sums, so that long grams cost no more than short ones.
-    with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(n + 1, 0x9E3779B97F4A7C15, dtype=np.uint64))
-        running = np.concatenate([[np.uint64(0)], np.cumsum(hashes.astype(np.uint64) * powers[:n], dtype=np.uint64)])
-        # Dividing by a power of an odd number is multiplying by its inverse.
-        inverse = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-        unshift = np.cumprod(np.full(n + 1, inverse, dtype=np.uint64))
-        grams = spread_bits((running[last[starts] + 1] - running[starts]) * unshift[starts])
-    chosen: set[int] = set()
-    window: list[int] = []  # candidate grams in ascending order of hash, by index in starts
-    head, nxt = 0, 0
-    for first in range(n):
-        if until[first] >= n:
-            break
-        while nxt < len(starts) and last[starts[nxt]] <= until[first]:
-            while len(window) > head and grams[window[-1]] >= grams[nxt]:
-                window.pop()
-            window.append(nxt)
-            nxt += 1
-        while starts[window[head]] < first:
-            head += 1
-        chosen.add(window[head])
-    return [(int(starts[i]), int(last[starts[i]]), int(grams[i].view(np.int64))) for i in sorted(chosen)]
-
-
-def _fingerprints(gram_words: int, sure_words: int):
-    def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text_hash, hashes, counts in zip(
-                batch["doc_id"].astype(object), batch["text_hash"], batch["hashes"], batch["counts"]
-            ):
-                for first, last, gram in select_fingerprints(np.asarray(hashes, np.int64), np.asarray(counts, np.int64), gram_words, sure_words):
-                    # Lines next to the gram, nearest first, up to the reach of the neighbouring fingerprints.
-                    left, reach = first, 0
-                    while left > 0 and reach < sure_words:
-                        left -= 1
-                        reach += counts[left]
-                    right, reach = last + 1, 0
-                    while right < len(hashes) and reach < sure_words:
-                        reach += counts[right]
-                        right += 1
-                    rows.append(
-                        (None if pd.isna(doc_id) else int(doc_id), text_hash, gram, first, last, hashes[left:first][::-1], hashes[last + 1 : right])
-                    )
-            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "gram", "first", "last", "left", "right"]).astype({"doc_id": "Int64"})
 
-    return select
+def _windows(sure_words: int):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            hashes, bounds = word_hashes(part["text"])
+            packed = np.array(part["runs"].flatten(), dtype=np.int64)
+            owner = np.repeat(np.arange(len(part)), np.array(pc.list_value_length(part["runs"]), dtype=np.int64))
+            first, last = packed >> 32, packed & 0xFFFFFFFF
+            sizes = last - first + 1
+            at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            owner = np.repeat(owner, sizes)
+            start = at + bounds[owner]
+            yield _rows(part, owner, window=run_hashes(hashes, start, start + sure_words), first=at)
 
+    return hashed
 
-def _same_ahead(one: Column, other: Column) -> Column:
-    """How many elements two arrays have in common from the start."""
-    equal = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    unequal = F.array_position(equal, False)
-    return F.when(unequal > 0, unequal - 1).otherwise(F.size(equal)).cast("int")
+
+def _by_document(runs: DataFrame) -> DataFrame:
+    """``first`` and ``last`` of all runs of a document as one array of numbers; at most a few for each of its words."""
+    packed = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
+    return runs.groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set(packed).alias("runs"))
 
 
 def repeated_runs(docs: DataFrame, gram_words: int = GRAM_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
-    """Per later copy of a passage: ``doc_id, text_hash`` and its ``first`` and ``last`` line, among lines with a word."""
-    lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(HAS_WORD))
-    hashed = (
-        docs.where(F.col("text").isNotNull())
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
-        .select(
-            "doc_id", "text_hash",
-            F.transform("lines", lambda line: F.xxhash64(F.btrim(line, F.lit(SPACES)))).alias("hashes"),
-            F.transform("lines", lambda line: F.size(words(line))).alias("counts"),
-        )
+    """``doc_id, text_hash`` and the ``first`` and ``last`` word of runs that an earlier place holds; runs may overlap."""
+    texts = docs.where(F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")
     )
-    found = hashed.mapInPandas(
-        _fingerprints(gram_words, sure_words),
-        "doc_id bigint, text_hash bigint, gram bigint, first int, last int, left array<bigint>, right array<bigint>",
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "first")
+    found = written(
+        texts.mapInArrow(_stretches(gram_words, sure_words), "doc_id long, text_hash long, gram long, whole long, first long, last long"), "stretches"
     )
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", F.col("first").alias("line"))
-    found = written(found.withColumn("place", place), "fingerprints")
-    origins = found.groupBy("gram").agg(
-        F.min(F.struct("place", F.col("left").alias("left"), F.col("right").alias("right"))).alias("origin"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1")
-    later = found.join(origins, "gram").where(F.col("place") > F.col("origin.place"))
-    return later.select(
-        "doc_id", "text_hash",
-        (F.col("first") - _same_ahead(F.col("left"), F.col("origin.left"))).alias("first"),
-        (F.col("last") + _same_ahead(F.col("right"), F.col("origin.right"))).alias("last"),
+    # Grams and origins are tables of their own, so that a join can split the rows of a frequent one over tasks.
+    shared = written(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "shared-grams")
+    found = written(found.join(shared, "gram"), "shared-stretches")
+
+    def first_places(rows: DataFrame, key: str, *others: Column) -> DataFrame:
+        return rows.groupBy(key).agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n"), *others)
+
+    def later(rows: DataFrame, origins: DataFrame, key: str, last: Column) -> DataFrame:
+        """The words of all rows but the first with an equal key."""
+        same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_hash") == F.col("origin.text_hash"))
+        # A copy that overlaps the first one leaves it whole.
+        first = F.when(same, F.greatest("first", F.col("origin.first") + sure_words)).otherwise(F.col("first"))
+        return rows.join(origins.where("n > 1").select(key, "origin"), key).where(place > F.col("origin")).select(
+            "doc_id", "text_hash", first.alias("first"), last.alias("last")
+        )
+
+    # Stretches of equal words have the same gram and length.
+    origins = written(first_places(found, "whole", F.min("gram").alias("gram"), F.min(F.col("last") - F.col("first")).alias("more")), "first-stretches")
+    whole = later(found, origins, "whole", F.col("last") + sure_words - 1)
+    several = written(origins.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "unclear-grams")
+    unclear = origins.join(several, "gram").select("origin.doc_id", "origin.text_hash", "origin.first", (F.col("origin.first") + F.col("more")).alias("last"))
+    wanted = _by_document(unclear)
+    windows = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_hash"))).select(
+        "doc_id", "text_hash", "text", "runs"
     )
+    windows = written(windows.mapInArrow(_windows(sure_words), "doc_id long, text_hash long, window long, first long"), "windows")
+    repeated = written(first_places(windows, "window").where("n > 1"), "first-windows")
+    single = later(windows, repeated, "window", F.col("first") + sure_words - 1)
+    return whole.union(single).where("first <= last")
+
+
+def without_words(text: bytes, runs: np.ndarray) -> tuple[bytes, int]:
+    """``text`` without the words of all runs, and the number of lines that lost any."""
+    lines = text.split(b"\n")
+    ends = np.cumsum([len(line.split()) for line in lines])
+    steps = np.zeros(ends[-1] + 1, dtype=np.int64)
+    np.add.at(steps, runs >> 32, 1)
+    np.add.at(steps, (runs & 0xFFFFFFFF) + 1, -1)
+    gone = np.cumsum(steps)[:-1] > 0
+    before = np.concatenate([[0], np.cumsum(gone)])
+    left, changed, begin = [], 0, 0
+    for line, end in zip(lines, ends.tolist()):
+        lost = before[end] - before[begin]
+        changed += int(lost > 0)
+        if not lost:
+            left.append(line)
+        elif lost < end - begin:
+            # What stays between deleted words keeps its own white space.
+            spans = [m.span() for m in _WORD.finditer(line)]
+            edges = np.flatnonzero(np.diff(np.r_[True, gone[begin:end], True].astype(np.int8)))
+            left.append(
+                b" ".join(
+                    line[spans[a][0] if a else 0 : spans[b - 1][1] if b < len(spans) else len(line)] for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())
+                )
+            )
+        begin = end
+    return b"\n".join(left), changed
+
+
+def _delete(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    done = [(None, 0) if run is None else without_words(text, np.asarray(run, np.int64)) for text, run in zip(texts, runs)]
+    return pd.DataFrame({"text": [text for text, _ in done], "deleted": [n for _, n in done]})
 
 
 def dedup_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
-    """``row`` (the input row), ``text`` without repeated passages, and the number of lines ``deleted``."""
-    runs = repeated_runs(docs, gram_words, sure_words).groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_hash")).agg(
-        F.collect_set(F.struct("first", "last")).alias("runs")  # at most one for each line of the document
-    )
+    """``row`` (the input row), ``text`` without repeated passages, and the number of lines that lost words to it, ``deleted``."""
+    runs = _by_document(repeated_runs(docs, gram_words, sure_words))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     both = packed.join(runs, F.col("row.doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("row.text") == F.col("_hash")), "left")
-    gone = F.array_distinct(F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"]))))
-    split = both.select("row", gone.alias("gone"), F.split("row.text", "\n", -1).alias("lines"))
-    # Runs number the lines with a word only; blank lines stay where they are.
-    every = F.sequence(F.lit(0), F.size("lines") - 1)
-    placed = split.withColumn("with_word", F.filter(every, lambda i: F.get("lines", i).rlike(HAS_WORD)))
-    deleted = F.transform("gone", lambda n: F.get("with_word", n))
-    placed = placed.withColumn("left", F.array_except(every, deleted))
-    return placed.select(
-        "row",
-        F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n")).alias("text"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("deleted"),
-    )
+    # Not deterministic, so that a filter on its result does not run it again.
+    delete = F.pandas_udf(_delete, "text binary, deleted long").asNondeterministic()
+    changed = F.col("runs").isNotNull()
+    done = both.select("row", changed.alias("changed"), delete(F.when(changed, F.col("row.text").cast("binary")), "runs").alias("done"))
+    return done.select("row", F.when(F.col("changed"), F.col("done.text").cast("string")).otherwise(F.col("row.text")).alias("text"), "done.deleted")
 
 
 def without_repeats(docs: DataFrame, gram_words: int = GRAM_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:

@@ -35,7 +35,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Texts without the passages that an earlier document already holds, and how many lines went."""
+    """Texts without the passages that an earlier document already holds, and how many lines lost words."""
     return dedup_lines(_table(spark, sf_dir, "documents")).select("row.doc_id", "text", "deleted")
 
 

@@ -59,6 +59,13 @@ def test_repeated_passages_go(spark, docs):
     assert line_dedup.without_repeats(docs).columns == docs.columns
 
 
+def test_passages_inside_lines_go(spark):
+    passage = sentence(7, 60)
+    rows = [(1, "it said " + passage + " and so on"), (2, "first\n\nwe read " + passage + "  here\nlast"), (3, sentence(7, 49)), (4, "x y " * 100)]
+    got = {r.doc_id: (r.text, r.deleted) for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "text", "deleted").collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("first\n\nwe read here\nlast", 1), 3: (rows[2][1], 0), 4: (("x y " * 25).strip(), 1)}
+
+
 def test_mix_reaches_its_targets(spark, docs):
     rows = [(i, "w " * (1 + i % 40), f"s{i % 3}") for i in range(3000)]
     report = mixing.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"))
