@@ -66,6 +66,15 @@ def test_passages_inside_lines_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("first\n\nwe read here\nlast", 1), 3: (rows[2][1], 0), 4: (("x y " * 25).strip(), 1)}
 
 
+def test_what_follows_a_frequent_line_is_found(spark):
+    rows = []
+    for i in range(0, 60, 3):  # the first document of three holds the common line only
+        common, more = sentence(100 + i, 30), sentence(200 + i, 45)
+        rows += [(i, f"{common}\n{sentence(300 + i, 40)}"), (i + 1, f"{common}\n{more}"), (i + 2, f"{common}\n{more}\nlast")]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "text").collect()}
+    assert got == {i: "last" if i % 3 == 2 else text for i, text in rows}
+
+
 def test_mix_reaches_its_targets(spark, docs):
     rows = [(i, "w " * (1 + i % 40), f"s{i % 3}") for i in range(3000)]
     report = mixing.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"))
