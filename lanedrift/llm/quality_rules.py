@@ -12,9 +12,10 @@ Everything is a column expression; the only shuffle is the aggregation into one
 reference row per language.
 
 Defined cases: a null or blank text has no words and fails; a document in a
-language without a word list is compared with the pooled reference of such
-documents and by character classes alone; short documents skip the comparisons
-their length cannot support; repeated rows are judged alike.
+language without a word list is compared by character classes alone; one without a
+language, or in a language with too few documents for a reference, is not compared;
+short documents skip the comparisons their length cannot support; repeated rows
+are judged alike.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanedrift.llm.shared import SPACE_PATTERN, words
+from lanedrift.llm.shared import SPACE_PATTERN, words, written
 
 # The most frequent function words of each language.
 COMMON_WORDS: dict[str, tuple[str, ...]] = {
@@ -55,6 +56,7 @@ class RuleLimits:
     max_word_distance: float = 0.25
     min_characters_to_compare: int = 200
     min_words_to_compare: int = 100
+    min_documents_for_reference: int = 20
 
 
 def _covered(starts: Column) -> Column:
@@ -107,8 +109,7 @@ def count_measures(docs: DataFrame) -> DataFrame:
 def _histograms(measured: DataFrame) -> DataFrame:
     """Adds ``language``, ``characters`` (shares of character classes) and ``common`` (shares of common words)."""
     text = F.coalesce(F.col("row.text"), F.lit(""))
-    lang = F.col("row.lang")
-    df = measured.withColumn("language", F.when(lang.isin(*COMMON_WORDS), lang).otherwise("other"))
+    df = measured.withColumn("language", F.col("row.lang"))
     df = df.withColumn("rest0", text)
     for i, pattern in enumerate(CHARACTER_CLASSES):
         df = df.withColumn(f"rest{i + 1}", F.regexp_replace(f"rest{i}", pattern, ""))
@@ -150,12 +151,14 @@ def judge(docs: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame:
         docs.select(F.struct("text", "lang").alias("row")).withColumn("n_words", F.size(words(F.col("row.text"))))
     ).where(F.col("n_words") >= limits.min_words_to_compare)
     median = lambda column, i: F.percentile_approx(F.get(F.col(column), F.lit(i)), 0.5, 1000)
-    # One row per language with a word list, and one for all others: a fixed bound for the broadcast.
-    reference = F.broadcast(
+    # One row per language. As a table of its own its size is known, and the join fits it.
+    reference = written(
         sample.groupBy("language").agg(
             F.array(*[median("characters", i) for i in range(n_classes)]).alias("usual_characters"),
             F.array(*[median("common", i) for i in range(n_common)]).alias("usual_common"),
-        )
+            F.count(F.lit(1)).alias("n_documents"),
+        ).where(F.col("n_documents") >= limits.min_documents_for_reference),
+        "usual-shares",
     )
     both = _histograms(measured).join(reference, "language", "left")
     cell = lambda column, i: F.get(F.col(column), F.lit(i))
@@ -169,10 +172,11 @@ def judge(docs: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame:
             )
         )
     )
-    long_enough = F.length("row.text") >= limits.min_characters_to_compare
+    has_reference = F.col("n_documents").isNotNull()
+    long_enough = has_reference & (F.length("row.text") >= limits.min_characters_to_compare)
     judged = both.withColumn("character_distance", F.when(long_enough, characters)).withColumn(
         "word_distance",
-        F.when((F.col("language") != "other") & (F.col("n_words") >= limits.min_words_to_compare), common),
+        F.when(has_reference & F.col("language").isin(*COMMON_WORDS) & (F.col("n_words") >= limits.min_words_to_compare), common),
     )
     far = (F.coalesce("character_distance", F.lit(0.0)) > limits.max_character_distance) | (
         F.coalesce("word_distance", F.lit(0.0)) > limits.max_word_distance

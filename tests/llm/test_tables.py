@@ -141,3 +141,14 @@ def test_quality_scores_on_held_out_rows(spark):
 def test_pages_without_rows(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert main_text.extract_main_text(pages).count() == 0
+
+
+def test_each_language_has_its_own_usual_characters(spark):
+    # Made-up texts: one script without spaces between words, one with.
+    dense = lambda i: " ".join("".join(random.Random(i * 1000 + j).choices("山川木火土金水日月", k=100)) for j in range(120))
+    spaced = lambda i: " ".join("".join(random.Random(i * 1000 + j).choices("абвгдежз", k=5)) for j in range(150))
+    rows = [(i, dense(i), "zh") for i in range(40)] + [(i, spaced(i), "ru") for i in range(100, 125)]
+    rows += [(200, spaced(200), "bg"), (201, spaced(201), None), (202, spaced(202).replace("а", "#").replace("б", "%"), "ru")]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert [r.row.doc_id for r in judged if not r.kept] == [202]
+    assert sorted(r.row.doc_id for r in judged if r.character_distance is None) == [200, 201]
