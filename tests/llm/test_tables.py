@@ -152,3 +152,11 @@ def test_each_language_has_its_own_usual_characters(spark):
     judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert [r.row.doc_id for r in judged if not r.kept] == [202]
     assert sorted(r.row.doc_id for r in judged if r.character_distance is None) == [200, 201]
+
+
+def test_rare_kinds_get_a_threshold(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "SAMPLE_DOCUMENTS", 40)
+    # Made-up data: one document in 500 holds an IP number.
+    rows = [(i, f"the host 10.20.30.{i % 250} is up" if i % 500 == 7 else f"write to person{i}@mail.example.org today") for i in range(2000)]
+    model = personal_data.fit_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert set(model.thresholds) == {"email", "ip"}
