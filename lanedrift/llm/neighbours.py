@@ -131,9 +131,11 @@ def _reachable(k: int):
                 vectors = np.frombuffer(raw, np.float32).reshape(len(ids), -1).astype(np.float64)
                 centre = vectors.mean(axis=0)
                 radius = np.linalg.norm(vectors - centre, axis=1).max()
-                open_ = np.flatnonzero(asked @ centre + length * radius + 1e-9 >= least)
+                # Rounding grows with the lengths of both vectors.
+                scale = length * np.linalg.norm(vectors, axis=1).max()
+                open_ = np.flatnonzero(asked @ centre + length * radius + 1e-9 * scale >= least)
                 scores = asked[open_] @ vectors.T
-                row, column = np.nonzero(scores >= least[open_, None] - 1e-12)
+                row, column = np.nonzero(scores >= (least - 1e-12 * scale)[open_, None])
                 new = [open_[row], ids[column], scores[row, column]]
                 found = [np.concatenate(x) for x in zip(found, new)]
                 kept = best_of(*found, k)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,3 +161,15 @@ def test_rare_kinds_get_a_threshold(spark, monkeypatch):
     rows = [(i, f"the host 10.20.30.{i % 250} is up" if i % 500 == 7 else f"write to person{i}@mail.example.org today") for i in range(2000)]
     model = personal_data.fit_spans(spark.createDataFrame(rows, "doc_id long, text string"))
     assert set(model.thresholds) == {"email", "ip"}
+
+
+def test_rounding_of_long_vectors_loses_no_neighbour():
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((50, 64))
+    vectors = (100 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    vectors[:10] = vectors[0] * np.linspace(1, 0.9, 10, dtype=np.float32)[:, None]
+    scores = np.sort(vectors.astype(np.float64) @ vectors[0].astype(np.float64))[::-1]
+    # The same product summed in another order can be a few units in the last place larger.
+    queries = pd.DataFrame({"query": [0], "vector": [vectors[0]], "least": [scores[4] + 4 * np.spacing(scores[4])]})
+    blocks = pd.DataFrame({"ids": [np.arange(50).tobytes()], "vectors": [vectors.tobytes()]})
+    assert sorted(neighbours._reachable(5)(queries, blocks)["vec_id"]) == [0, 1, 2, 3, 4]
