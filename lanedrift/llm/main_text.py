@@ -129,7 +129,7 @@ def blocks_of(html: str) -> list[tuple[str, int, tuple[int, ...], int, bool]]:
 
 def shapes_of(blocks: list[tuple]) -> np.ndarray:
     rows = [
-        (np.log1p(len(t)), linked / len(t), t[-1] in ".!?…\"”»", heading, sum(map(str.isupper, t[:200])) / min(len(t), 200), sum(map(str.isdigit, t[:200])) / min(len(t), 200))
+        (np.log1p(len(t)), linked / len(t), t[-1] in ".!?…\"”»", heading, sum(map(str.isupper, t)) / len(t), sum(map(str.isdigit, t)) / len(t))
         for t, _, _, linked, heading in blocks
     ]
     return np.array(rows, dtype=np.float64).reshape(-1, len(SHAPES))

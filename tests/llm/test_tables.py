@@ -173,3 +173,8 @@ def test_rounding_of_long_vectors_loses_no_neighbour():
     queries = pd.DataFrame({"query": [0], "vector": [vectors[0]], "least": [scores[4] + 4 * np.spacing(scores[4])]})
     blocks = pd.DataFrame({"ids": [np.arange(50).tobytes()], "vectors": [vectors.tobytes()]})
     assert sorted(neighbours._reachable(5)(queries, blocks)["vec_id"]) == [0, 1, 2, 3, 4]
+
+
+def test_shapes_count_whole_blocks():
+    block = ("a" * 200 + "B" * 100 + "1" * 100, 0, (0,), 0, False)
+    assert main_text.shapes_of([block])[0, 4:].tolist() == [0.25, 0.25]
