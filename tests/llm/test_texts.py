@@ -75,13 +75,12 @@ def test_signatures_estimate_similarity():
 
 def test_fingerprints_cover_every_long_run():
     random.seed(1)
-    hashes, counts = np.array([random.getrandbits(60) for _ in range(80)]), np.array([random.randint(1, 12) for _ in range(80)])
-    found = line_dedup.select_fingerprints(hashes, counts, 25, 50)
-    for first in range(80):
-        total = np.cumsum(counts[first:])
-        if total[-1] >= 50:
-            last = first + int(np.argmax(total >= 50))
-            assert any(first <= a and b <= last for a, b, _ in found)
+    hashes, bounds = np.array([random.getrandbits(60) for _ in range(400)], dtype=np.uint64), np.array([0, 150, 150, 190, 400])
+    first, last, grams, _ = line_dedup.stretches(hashes, bounds, 25, 50)
+    starts = np.arange(376)
+    every = line_dedup.run_hashes(hashes, starts, starts + 25)
+    assert [w for a, b in zip(first, last) for w in range(a, b + 1)] == [*range(101), *range(190, 351)]
+    assert all(gram in every[w : w + 26] for a, b, gram in zip(first, last, grams) for w in range(a, b + 1))
 
 
 def test_hilbert_neighbours_touch():
