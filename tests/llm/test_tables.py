@@ -178,3 +178,9 @@ def test_rounding_of_long_vectors_loses_no_neighbour():
 def test_shapes_count_whole_blocks():
     block = ("a" * 200 + "B" * 100 + "1" * 100, 0, (0,), 0, False)
     assert main_text.shapes_of([block])[0, 4:].tolist() == [0.25, 0.25]
+
+
+def test_widely_spaced_ip_numbers_are_searched(spark):
+    model = personal_data.SpanModel((1.0,), (1.0,), {"ip": 0.0})  # takes every candidate
+    docs = spark.createDataFrame([(1, "at 1 [.] 2 [.] 3 [.] 4")], "doc_id long, text string")  # made-up data
+    assert [(x.start, x.end) for x in personal_data.find_personal_data(docs, model).first().more] == [(3, 22)]
