@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanedrift.llm.components import components
@@ -116,6 +116,15 @@ def _sets(width: int):
     return hashed
 
 
+def with_times(shingles: DataFrame) -> DataFrame:
+    """The rows whose ``shingle`` others have too, with its number of rows, ``times``.
+
+    Counts are a table of their own, so that the join can split the rows of a frequent shingle over tasks.
+    """
+    times = written(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "shingle-counts")
+    return shingles.join(times, "shingle")
+
+
 def possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``members(node, n, group, outside)`` of different groups, one of them outside, that can be similar enough.
 
@@ -124,8 +133,7 @@ def possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     so that they are compared with few others or none.
     """
     shingles = members.join(sets, "node").select("node", "n", "group", "outside", F.explode("shingles").alias("shingle"))
-    counted = shingles.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("times > 1")
-    sorted_ = counted.groupBy("node", "n", "group", "outside").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
+    sorted_ = with_times(shingles).groupBy("node", "n", "group", "outside").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
     # Shingles that no other member has come first of all and lead to no pair.
     rest = (F.size("shared") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
     rare = written(

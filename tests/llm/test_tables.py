@@ -184,3 +184,9 @@ def test_widely_spaced_ip_numbers_are_searched(spark):
     model = personal_data.SpanModel((1.0,), (1.0,), {"ip": 0.0})  # takes every candidate
     docs = spark.createDataFrame([(1, "at 1 [.] 2 [.] 3 [.] 4")], "doc_id long, text string")  # made-up data
     assert [(x.start, x.end) for x in personal_data.find_personal_data(docs, model).first().more] == [(3, 22)]
+
+
+def test_shingles_are_counted_before_they_are_dealt_out(spark):
+    counted = near_duplicates.with_times(spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "node long, shingle long"))
+    assert sorted(tuple(r) for r in counted.select("node", "shingle", "times").collect()) == [(1, 7, 2), (2, 7, 2)]
+    assert "Window" not in counted._jdf.queryExecution().toString()
