@@ -16,8 +16,10 @@ from lanedrift.llm.neighbours import nearest
 from lanedrift.llm.personal_data import KINDS, find_personal_data, fit_spans, span_list
 from lanedrift.llm.pieces import encode_texts, load_pieces
 from lanedrift.llm.quality_rules import judge
+from lanedrift.llm.sharding import deal_out
 from lanedrift.llm.shared import new_folder
 from lanedrift.llm.warc import read_warc, write_warc
+from lanedrift.llm.whitening import whitened_components
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -100,3 +102,17 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         span_list(*[(kind, F.array_sort(F.concat(places(kind), more(kind)))) for kind in KINDS]).alias("spans"),
         F.size("more").cast("long").alias("n_more"),
     )
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of every document and its place there, in a uniformly random order of all documents."""
+    text = F.coalesce("row.text", F.lit(""))
+    return deal_out(_table(spark, sf_dir, "documents").select("doc_id", "text"), shards=16).select(
+        "row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector along the four directions of most variance, scaled to variance one."""
+    return whitened_components(_table(spark, sf_dir, "embeddings"))
