@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanedrift.llm.lexical_search import rank_documents
 from lanedrift.llm.line_dedup import dedup_lines
 from lanedrift.llm.line_quality import fit_quality, score_quality
 from lanedrift.llm.main_text import extract_main_text
@@ -113,6 +114,11 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), k=10)
+
+
 def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector along the four directions of most variance, scaled to variance one."""
     return whitened_components(_table(spark, sf_dir, "embeddings"))
