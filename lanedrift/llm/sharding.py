@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lanedrift.llm.shared import written
 
-BUCKET_ROWS = 50_000  # about so many rows of a shard are ordered together
+BUCKET_ROWS = 10_000  # about so many rows of a shard are ordered together
 _PART = 33  # monotonically_increasing_id has the task above this bit
 
 

@@ -22,10 +22,12 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lanedrift.operators import cohort, history, reconcile, report, shares
 from lanedrift.plans.core import DEFAULT_SHEET
-from lanedrift.session import build_session
+from lanedrift.session import build_session, new_folder
+from lanedrift.sinks.day_table import DayTable
 from lanedrift.sinks.files import write_day_csvs, write_table
 from lanedrift.sources.sheets import read_sheet_folder, sheet_config
 from lanedrift.sources.tables import PUBLISHED_COLUMNS, TableSource, day_range, days_frame, scan_audit, scan_plays, typed
@@ -43,20 +45,21 @@ class RunOutputs:
     published: str
 
 
+def published_table(path: str) -> DayTable:
+    """The stored table of published differences."""
+    return DayTable(path, T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in PUBLISHED_COLUMNS)))
+
+
 def publish_days(spark: SparkSession, published: DataFrame, fresh: DataFrame, days: Sequence[str], path: str) -> str:
     """Replaces the requested days of the stored table at ``path``; a day without differences keeps no rows.
 
-    Each day has a folder of its own, so the files of other days stay as they are. The
-    first run starts the table from the rows published earlier.
+    The first run starts the table from the rows published earlier. Both steps happen
+    as a whole or not at all, so that a run stopped anywhere can be repeated.
     """
-    earlier = typed(published, PUBLISHED_COLUMNS)
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        write_table(earlier, path, partition_by=("logymd",))
-    renewed = history.republish(earlier, fresh, days_frame(spark, days))
-    for day in days:
-        write_table(renewed.where(F.col("logymd") == day).drop("logymd").coalesce(1), f"{path}/logymd={day}")
+    table = published_table(path)
+    if not table.changes(spark):
+        table.add(typed(published, PUBLISHED_COLUMNS).repartition("logymd"))
+    table.replace(fresh.withColumn("published_at", F.current_timestamp()).repartition("logymd"), days)
     return path
 
 

@@ -4,7 +4,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from lanedrift.plans.job import run_audit
+from lanedrift.plans.job import published_table, run_audit
 from lanedrift.sinks.files import write_day_csvs
 from lanedrift.sources.tables import TableSource
 
@@ -36,8 +36,7 @@ def test_run_writes_every_output(spark, data_root, scratch):
     assert set(digest) == {"2026-03-24", "2026-03-25"}
     assert digest["2026-03-25"]["count"] == expected["2026-03-25"]
 
-    published = spark.read.parquet(out.published)
-    published = published.withColumn("logymd", F.date_format("logymd", "yyyy-MM-dd")) if dict(published.dtypes)["logymd"] == "date" else published
+    published = published_table(out.published).read(spark)
     old = src.published(spark)
     untouched = old.where(~F.col("logymd").isin(days))
     kept = published.where(~F.col("logymd").isin(days)).select(*old.columns)
@@ -45,8 +44,8 @@ def test_run_writes_every_output(spark, data_root, scratch):
     assert published.where(F.col("logymd") == "2026-03-24").count() == expected.get("2026-03-24", 0)
 
     again = run_audit(spark, src.plays(spark), src.audit(spark), src.sheet_files(spark), src.published(spark), days, SHEET, scratch + "/run2")
-    first = spark.read.parquet(out.published).drop("published_at")
-    second = spark.read.parquet(again.published).drop("published_at")
+    first = published_table(out.published).read(spark).drop("published_at")
+    second = published_table(again.published).read(spark).drop("published_at")
     assert _rows(first) == _rows(second)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanedrift.operators.graphs import account_communities
 from lanedrift.plans import quality
-from lanedrift.plans.job import publish_days
+from lanedrift.plans.job import publish_days, published_table
 from lanedrift.sources import sheets
 from lanedrift.sources.tables import TableSource
 from lanedrift.streaming import jobs
@@ -50,12 +50,12 @@ def test_stored_table_keeps_earlier_runs(spark, data_root, scratch):
     published, path = TableSource(f"{data_root}/sf0.001").published(spark), f"{scratch}/published"
     columns = [c for c in published.columns if c not in ("published_at",)]
     fresh = lambda day, hero: published.select(*columns).limit(1).withColumn("logymd", F.lit(day)).withColumn("heroid", F.lit(hero))
-    heroes = lambda day: sorted(r.heroid for r in spark.read.parquet(path).where(F.col("logymd") == day).collect())
+    heroes = lambda day: sorted(r.heroid for r in published_table(path).read(spark).where(F.col("logymd") == day).collect())
     publish_days(spark, published, fresh("2026-05-01", 1), ["2026-05-01"], path)
-    files = glob.glob(f"{path}/logymd=2026-05-01/*.parquet")
+    files = {name: open(name, "rb").read() for name in glob.glob(f"{path}/rows/*/*/*.parquet")}
     publish_days(spark, published, fresh("2026-05-02", 2), ["2026-05-02"], path)
     assert (heroes("2026-05-01"), heroes("2026-05-02")) == ([1], [2])
-    assert glob.glob(f"{path}/logymd=2026-05-01/*.parquet") == files
+    assert all(open(name, "rb").read() == content for name, content in files.items())
     publish_days(spark, published, fresh("2026-05-02", 3), ["2026-05-02"], path)
     publish_days(spark, published, fresh("2026-05-09", 3).limit(0), ["2026-05-01"], path)
     assert (heroes("2026-05-01"), heroes("2026-05-02")) == ([], [3])
