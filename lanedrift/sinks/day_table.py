@@ -77,8 +77,10 @@ class DayTable:
         if label is None or all(change.label != label for change in self.changes(rows.sparkSession)):
             self._change(rows, (), label)
 
-    def replace(self, rows: DataFrame, days: Iterable[str | None]) -> None:
-        """Puts ``rows`` in place of all rows of ``days``; a day without new rows keeps none."""
+    def replace(self, rows: DataFrame, days: Iterable[str | None] | None) -> None:
+        """Puts ``rows`` in place of all rows of ``days``, ``None`` for every day; a day without new rows keeps none."""
+        if days is None:
+            return self._change(rows, None, None)
         days = list(dict.fromkeys(days))
         known = F.col("logymd").isin([day for day in days if day is not None])
         self._change(rows.where(known | F.col("logymd").isNull() if None in days else known), days, None)
@@ -90,13 +92,14 @@ class DayTable:
             self._change(by_day(self.read(spark, crowded), file_rows), crowded, None)
         return crowded
 
-    def _change(self, rows: DataFrame, replaced: Iterable[str | None], label: str | None) -> None:
+    def _change(self, rows: DataFrame, replaced: Iterable[str | None] | None, label: str | None) -> None:
         spark, part = rows.sparkSession, f"p{uuid.uuid4().hex}"
         folder = f"{self.path}/rows/part={part}"
         rows.select(*self.schema.names).write.partitionBy("logymd").parquet(folder)
         stored = spark.read.schema(self.schema).parquet(folder).select("logymd").distinct()
         found = {row.logymd for row in stored.collect()}  # calendar days
-        self._commit(spark, [(day, part if day in found else None, day in set(replaced)) for day in found | set(replaced)], label)
+        replaced = set(self.parts(spark)) | found if replaced is None else set(replaced)
+        self._commit(spark, [(day, part if day in found else None, day in replaced) for day in found | replaced], label)
 
     def _commit(self, spark: SparkSession, days: list[tuple[str | None, str | None, bool]], label: str | None) -> None:
         version = max((change.version for change in self.changes(spark)), default=0) + 1
