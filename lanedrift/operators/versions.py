@@ -22,6 +22,12 @@ def valid_sheets(files: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
     return files.join(ok, "path", "left_semi")
 
 
+def newest_sheet(files: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> str | None:
+    """Path of the valid sheet saved last, ties by greater path; ``None`` if no file is valid."""
+    newest = valid_sheets(files, spec).orderBy(F.desc("modificationTime"), F.desc("path")).select("path").first()
+    return newest and newest.path
+
+
 def versioned_config(files: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
     """Config rows with declared lanes for every valid sheet, keyed by ``path``."""
     valid = valid_sheets(files, spec)

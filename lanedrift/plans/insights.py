@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from lanedrift.operators import cohort, insights, pairs, reconcile, shares
 from lanedrift.plans.core import DEFAULT_DAYS, DEFAULT_SHEET, clean_plays_from, comparison, observed_from, shares_from
 from lanedrift.sources.sheets import sheet_config
 from lanedrift.sources.tables import TableSource, day_range, scan_audit, scan_plays
+from lanedrift.spec import DEFAULT_SPEC, AuditSpec
 
 WIDE_KEEP = cohort.PLAY_KEEP + ("minranklevel", "realpvptype")
 
@@ -90,23 +92,28 @@ def cohort_effect(spark: SparkSession, base: str, days: Sequence[str] | None = D
     return insights.cohort_effect(eligible, cohort.clean_plays(plays, audit))
 
 
-def weekly_lane_drift(spark: SparkSession, base: str, week_start: str = "2026-03-23", sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """A week's pooled clean plays per hero compared with the declared lanes."""
-    from datetime import date, timedelta
-
-    start = date.fromisoformat(week_start)
-    days = day_range(week_start, (start + timedelta(days=6)).isoformat())
-    clean = _clean(spark, base, days)
-    counts = shares.lane_counts(clean, keys=("heroid",))
-    pooled = shares.shares_from_counts(counts, keys=("heroid",)).withColumn("logymd", F.lit(week_start))
-    observed = shares.with_observed_lanes(pooled)
-    compared = reconcile.comparison(observed, sheet_config(TableSource(base).sheet_files(spark), sheet))
+def weekly_observed(spark: SparkSession, base: str, week_start: str, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
+    """Observed lanes per hero over the pooled clean plays of the seven days from ``week_start``."""
+    days = day_range(week_start, (date.fromisoformat(week_start) + timedelta(days=6)).isoformat())
+    counts = shares.lane_counts(_clean(spark, base, days), keys=("heroid",))
+    pooled = shares.shares_from_counts(counts, spec, keys=("heroid",)).withColumn("logymd", F.lit(week_start))
+    return shares.with_observed_lanes(pooled)
+
+
+def weekly_drift_from(observed: DataFrame, config: DataFrame) -> DataFrame:
+    """A week's observed lanes compared with the declared lanes of ``config``."""
+    compared = reconcile.comparison(observed, config)
     return compared.select(
         F.col("logymd").alias("week_start"), "heroid", "plays", *shares.share_columns(), "actual_primary",
         "actual_secondary", "config_primary_route", "config_secondary_route", "mismatch", "reason",
     )
 
 
+def weekly_lane_drift(spark: SparkSession, base: str, week_start: str = "2026-03-23", sheet: str = DEFAULT_SHEET) -> DataFrame:
+    """A week's pooled clean plays per hero compared with the declared lanes."""
+    return weekly_drift_from(weekly_observed(spark, base, week_start), sheet_config(TableSource(base).sheet_files(spark), sheet))
+
+
 def rank_band_lane_drift(spark: SparkSession, base: str, days: Sequence[str] | None = DEFAULT_DAYS,
                          sheet: str = DEFAULT_SHEET) -> DataFrame:
     """Declared lanes against the lanes observed inside each rank band."""

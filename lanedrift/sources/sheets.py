@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanedrift.spec import DEFAULT_SPEC, AuditSpec
+from lanedrift.spec import DEFAULT_SPEC, SHEET_ENCODINGS, AuditSpec
 
 RECORD_SCHEMA = "path string, encoding string, record_no int, fields array<string>"
 ENCODING_SCHEMA = "path string, encoding string, chars bigint"
@@ -71,6 +71,46 @@ def split_records(text: str) -> list[list[str]]:
     return [[field.replace(stand_in, "\r") for field in row] for row in reader if row]
 
 
+# A field: quoted text with doubled quotes, if any, and then plain text up to a tab or a line end.
+_FIELD = re.compile(r'(?:"(?:[^"]|"")*(?:"|\Z))?(?:[^\t\r\n]|\r(?!\n))*')
+
+
+def field_places(text: str) -> list[list[tuple[int, int]]]:
+    """Start and end of every field of the records that ``split_records`` finds, quotes included."""
+    records, at = [], 0
+    while at < len(text):
+        fields = [_FIELD.match(text, at).span()]
+        while text.startswith("\t", fields[-1][1]):
+            fields.append(_FIELD.match(text, fields[-1][1] + 1).span())
+        if len(fields) > 1 or fields[0][0] < fields[0][1]:
+            records.append(fields)
+        at = fields[-1][1] + (2 if text.startswith("\r\n", fields[-1][1]) else 1)
+    return records
+
+
+def rewrite_field(content: bytes, field: int, values: dict[int, str], encodings: Sequence[str] = SHEET_ENCODINGS) -> bytes:
+    """``content`` with other text in ``field`` of the records numbered in ``values``; every other byte stays.
+
+    A record that ends before the field gets empty fields up to it.
+    """
+    encoding, text = detect_encoding(content, encodings)
+    if encoding is None:
+        raise ValueError(f"the sheet decodes in none of {list(encodings)}")
+    if encoding.replace("_", "-").lower() == "utf-16":
+        encoding = "utf-16-le" if content.startswith(_BOMS[0]) else "utf-16-be"
+    codec = "utf-8" if encoding == "utf-8-sig" else encoding
+    places, pieces, at = field_places(text), [], 0
+    for record in sorted(values):
+        own = places[record]
+        missing = field + 1 - len(own)
+        start, end = own[field] if missing <= 0 else (own[-1][1], own[-1][1])
+        pieces += [text[at:start], "\t" * max(missing, 0) + values[record]]
+        at = end
+    # The mark before the text, if there is one, is what encoding the text leaves out.
+    mark = content[: len(content) - len(text.encode(codec))]
+    return mark + "".join([*pieces, text[at:]]).encode(codec)
+
+
 def _record_batches(batches: Iterator[pd.DataFrame], encodings: Sequence[str], least_fields: int | None) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
