@@ -12,7 +12,7 @@ from lanedrift.operators import merge, reconcile, shares
 from lanedrift.plans.core import DEFAULT_SHEET, clean_plays_from
 from lanedrift.session import new_folder
 from lanedrift.sinks.day_table import DayTable, by_day
-from lanedrift.sinks.files import write_table
+from lanedrift.sinks.files import stored
 from lanedrift.sources.sheets import sheet_config
 from lanedrift.sources.tables import TableSource, day_text, days_frame
 from lanedrift.spec import DEFAULT_SPEC
@@ -63,10 +63,9 @@ def battle_log_merge(spark: SparkSession, base: str, path: str | None = None) ->
     ``set-aside`` the rows without a full key or in contradiction, with their log and reason.
     """
     src, path = TableSource(base), path or new_folder(spark, "merged-logs")
-    store = lambda rows, name: spark.read.parquet(write_table(rows, new_folder(spark, name)))
     # Both are read several times below, and come out of full exchanges of the logs.
-    tagged = store(merge.tagged_rows(src.plays(spark), src.audit(spark)), "distinct-rows")
-    merged = store(merge.merged_participants(tagged), "participants")
+    tagged = stored(merge.tagged_rows(src.plays(spark), src.audit(spark)), "distinct-rows")
+    merged = stored(merge.merged_participants(tagged), "participants")
     records, rest = merge.participant_records(merged), merge.set_aside(tagged, merged)
     DayTable(f"{path}/set-aside", rest.schema).replace(by_day(rest), None)
     table = DayTable(f"{path}/records", records.schema)

@@ -1,6 +1,8 @@
 """Connected components of accounts against a plain union-find."""
 
-from lanedrift.operators.graphs import connected_accounts
+import random
+
+from lanedrift.operators.graphs import account_communities, connected_accounts
 
 
 def _union_find(edges):
@@ -37,3 +39,22 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "accountid bigint, link string")
     got = {r.accountid: r.community for r in connected_accounts(df).collect()}
     assert got == _union_find(edges)
+
+
+def test_rings_with_chance_links_are_told_apart(spark):
+    """Made-up battles: eight rings of six play often together, and each account now and then with two of another ring."""
+    rng = random.Random(6)
+    seats, battle = [], 0
+    for ring in range(8):
+        members = [100 * ring + i for i in range(6)]
+        for _ in range(12):
+            battle += 1
+            seats += [(battle, a) for a in rng.sample(members, 5)]
+        for member in members:
+            others = [100 * rng.choice([r for r in range(8) if r != ring]) + rng.randrange(6) for _ in range(2)]
+            for _ in range(2):
+                battle += 1
+                seats += [(battle, a) for a in {member, *others}]
+    clean = spark.createDataFrame([("d", *seat) for seat in seats], "logymd string, battleid long, accountid long")
+    got = {r.accountid: (r.community, r.community_size) for r in account_communities(clean).collect()}
+    assert got == {100 * ring + i: (100 * ring, 6) for ring in range(8) for i in range(6)}
