@@ -9,10 +9,12 @@
    30 bands of 5 cells, a pair at similarity 0.8 shares none seven times in a million.
 4. In each bucket nodes are compared with one of them, the hub, never all with
    all; a node takes the hub that it shares most buckets with. Links are
-   confirmed on the full sets and joined to groups by union-find. Hubs change
-   between rounds. In the end the nodes outside their bucket's largest group are
-   compared with all nodes of other groups that share one of their rarest shingles.
-   So no link that could still join two groups is left out.
+   confirmed on the full sets and joined to groups by union-find. The first hub is
+   the node whose buckets are fullest: where many copies differ from one text and
+   still more from each other, that is the text in their middle. The next one is random.
+5. In the end the nodes outside their bucket's largest group are compared with all
+   nodes of other groups that share one of their rarest shingles; how many of these
+   count depends on both sizes. So no link that could still join two groups is left out.
 
 Defined cases: texts without words have an empty set and are linked with nothing;
 rows without doc_id can't be named in a group and stay alone, with a null group;
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanedrift.llm.components import components
@@ -128,23 +130,27 @@ def with_times(shingles: DataFrame) -> DataFrame:
 def possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``members(node, n, group, outside)`` of different groups, one of them outside, that can be similar enough.
 
-    Two similar sets share one of the rarest shingles of each: all but ``percent`` of a set,
-    and one more. Copies with many changes of their own have only those among their rarest,
-    so that they are compared with few others or none.
+    Two sets of ``n`` and ``m`` shingles that are similar enough share ``need`` of them, so
+    each has a shared one among its ``n - need + 1`` rarest. Copies with many changes of
+    their own have little else there, so that they only meet those with the same changes.
     """
     shingles = members.join(sets, "node").select("node", "n", "group", "outside", F.explode("shingles").alias("shingle"))
     sorted_ = with_times(shingles).groupBy("node", "n", "group", "outside").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
     # Shingles that no other member has come first of all and lead to no pair.
-    rest = (F.size("shared") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+    alone = F.col("n") - F.size("shared")
+    # No set that is similar enough shares fewer than this.
+    rest = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone).cast("int")
     rare = written(
-        sorted_.where(rest > 0).select("node", "n", "group", "outside", F.explode(F.slice("shared", F.lit(1), rest)).alias("one")).select(
-            "node", "n", "group", "outside", "one.shingle"
+        sorted_.where(rest > 0).select("node", "n", alone.alias("alone"), "group", "outside", F.posexplode(F.slice("shared", F.lit(1), rest)).alias("at", "one")).select(
+            "node", "n", "group", "outside", (F.col("alone") + F.col("at")).alias("place"), "one.shingle"
         ),
         "rare-shingles",
     )
-    other = rare.where("outside").select("shingle", *[F.col(c).alias(f"one_{c}") for c in ("node", "n", "group")])
+    other = rare.where("outside").select("shingle", *[F.col(c).alias(f"one_{c}") for c in ("node", "n", "group", "place")])
+    need = F.ceil((F.col("n") + F.col("one_n")) * percent / (100 + percent))
     near = rare.join(other, "shingle").where(
         (F.col("group") != F.col("one_group")) & (100 * F.least("n", "one_n") >= percent * F.greatest("n", "one_n"))
+        & (F.col("place") <= F.col("n") - need) & (F.col("one_place") <= F.col("one_n") - need)
     )
     return near.select(F.least("node", "one_node").alias("a"), F.greatest("node", "one_node").alias("b")).distinct()
 
@@ -166,8 +172,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     nodes = written(nodes, "shingle-nodes")
     banded = nodes.select("node", "n", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("band")
-    buckets = written(banded.join(shared, "band"), "buckets")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("low"), F.max("node").alias("high"))
+    company = F.sum("size").over(Window.partitionBy("node")).alias("company")  # over one node's bands
+    buckets = written(banded.join(shared.where("low != high"), "band").select("node", "n", "band", company), "buckets")
     candidates = buckets.select("node").distinct()
     sets = written(
         texts.join(candidates, texts.doc_id == candidates.node, "left_semi").mapInPandas(_sets(width), "node bigint, shingles array<bigint>"),
@@ -188,9 +195,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             groups.withColumnRenamed("component", "group"), "node", "left"
         ).withColumn("group", F.coalesce("group", "node"))
         if step < HUB_ROUNDS:
-            hubs = named.groupBy("band").agg(
-                F.min(F.struct(F.xxhash64("node", F.lit(step)).alias("order"), "node", "n", "group")).alias("hub")
-            )
+            order = F.xxhash64("node", F.lit(step)) if step else -F.col("company")
+            hubs = named.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "n", "group")).alias("hub"))
             near = named.join(hubs, "band").where((F.col("group") != F.col("hub.group")) & alike(F.col("n"), F.col("hub.n")))
             counted = near.groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count(F.lit(1)).alias("times"))
             pairs = counted.groupBy("a").agg(F.max(F.struct("times", "b")).alias("best")).select("a", F.col("best.b").alias("b"))

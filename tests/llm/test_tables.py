@@ -47,6 +47,27 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), name[i], name[i] == i) for i in range(len(texts))}
 
 
+def test_one_large_group_of_copies_with_changes_of_their_own(spark):
+    """Made-up copies of one text: the more words they change, the fewer others they resemble."""
+    rng = random.Random(9)
+    base, texts = [f"w{i}" for i in range(90)], []
+    for _ in range(400):
+        words = list(base)
+        for place in rng.sample(range(90), rng.randrange(2, 9)):
+            words[place] = f"z{rng.randrange(4)}"
+        texts.append(" ".join(words))
+    sets = [{*zip(t.split(), t.split()[1:])} for t in texts]
+    name = list(range(400))
+    root = lambda i: i if name[i] == i else root(name[i])
+    for a in range(400):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                x, y = sorted((root(a), root(b)))
+                name[y] = x
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=2)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: root(i) for i in range(400)}
+
+
 def test_near_duplicates_of_odd_rows(docs):
     kept = [r.doc_id for r in near_duplicates.keep_one_of_each(docs).collect()]
     assert sorted(kept, key=str) == sorted([1, 4, 5, 6, 7, 8, 8, None, 9], key=str)
