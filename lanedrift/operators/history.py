@@ -44,7 +44,7 @@ def run_history(runs: DataFrame) -> DataFrame:
 def pending_days(days: DataFrame, runs: DataFrame, plays: DataFrame) -> DataFrame:
     """Days of ``days`` without a successful finished run, with attempts, last status and plays.
 
-    ``plays`` is the whole play log; its rows per day are counted.
+    ``plays`` are these days of the play log; their rows are counted.
     """
     ok = succeeded(runs)
     per_day = runs.groupBy("logymd").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanedrift.operators import history
 from lanedrift.plans.core import DEFAULT_DAYS, DEFAULT_SHEET, comparison_from, export_rows
-from lanedrift.sources.tables import TableSource, day_range, days_frame, typed, PUBLISHED_COLUMNS
+from lanedrift.sources.tables import TableSource, day_range, days_frame, select_days, typed, PUBLISHED_COLUMNS
 
 # The log window the audit covers.
 WINDOW_FIRST_DAY = "2026-03-16"
@@ -24,8 +24,8 @@ def rerun_pending_days(spark: SparkSession, base: str, first_day: str = WINDOW_F
                        last_day: str = WINDOW_LAST_DAY) -> DataFrame:
     """Days of the window with no successful finished run, which a restart must recompute."""
     src = TableSource(base)
-    days = days_frame(spark, day_range(first_day, last_day))
-    return history.pending_days(days, src.run_log(spark), src.plays(spark))
+    days = day_range(first_day, last_day)
+    return history.pending_days(days_frame(spark, days), src.run_log(spark), select_days(src.plays(spark), days))
 
 
 def published_day_summary(spark: SparkSession, base: str) -> DataFrame:

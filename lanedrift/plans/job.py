@@ -26,11 +26,11 @@ from pyspark.sql import types as T
 
 from lanedrift.operators import cohort, history, reconcile, report, shares
 from lanedrift.plans.core import DEFAULT_SHEET
-from lanedrift.session import build_session, new_folder
+from lanedrift.session import build_session
 from lanedrift.sinks.day_table import DayTable
 from lanedrift.sinks.files import write_day_csvs, write_table
 from lanedrift.sources.sheets import read_sheet_folder, sheet_config
-from lanedrift.sources.tables import PUBLISHED_COLUMNS, TableSource, day_range, days_frame, scan_audit, scan_plays, typed
+from lanedrift.sources.tables import PUBLISHED_COLUMNS, TableSource, day_range, days_frame, scan_audit, scan_plays, select_days, typed
 from lanedrift.spec import DEFAULT_SPEC, AuditSpec
 
 
@@ -132,7 +132,8 @@ def run_pending(
     runs = tables.run_log(spark).select(*[c.split()[0] for c in RUN_LOG_SCHEMA.split(", ")]).unionByName(
         _recorded_runs(spark, runs_folder)
     )
-    pending = history.pending_days(days_frame(spark, day_range(first_day, last_day)), runs, tables.plays(spark))
+    window = day_range(first_day, last_day)
+    pending = history.pending_days(days_frame(spark, window), runs, select_days(tables.plays(spark), window))
     days = [row.logymd for row in pending.select("logymd").orderBy("logymd").collect()]
     if not days:
         return None

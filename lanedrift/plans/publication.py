@@ -16,7 +16,7 @@ from lanedrift.plans.job import RunOutputs, published_table, run_audit, run_pend
 from lanedrift.session import new_folder
 from lanedrift.sinks.day_table import DayTable
 from lanedrift.sinks.files import write_table
-from lanedrift.sources.tables import PUBLISHED_COLUMNS, TableSource, day_range, days_frame, typed
+from lanedrift.sources.tables import PUBLISHED_COLUMNS, TableSource, day_range, days_frame, select_days, typed
 from lanedrift.spec import DEFAULT_SPEC, AuditSpec
 
 # Time of day, at the servers, at which the weekly run starts.
@@ -49,7 +49,8 @@ def lane_drift_backfill(spark: SparkSession, base: str, days: Sequence[str] | No
 def rerun_pending_days(spark: SparkSession, base: str, first_day: str = WINDOW_FIRST_DAY, last_day: str = WINDOW_LAST_DAY, out: str | None = None) -> DataFrame:
     """The window's days without a successful run; they are computed and published now, and their outcome is recorded."""
     src, out = TableSource(base), out or new_folder(spark, "restart")
-    pending = history.pending_days(days_frame(spark, day_range(first_day, last_day)), src.run_log(spark), src.plays(spark))
+    window = day_range(first_day, last_day)
+    pending = history.pending_days(days_frame(spark, window), src.run_log(spark), select_days(src.plays(spark), window))
     found = spark.read.parquet(write_table(pending, f"{out}/pending"))
     run_pending(spark, src, f"{out}/runs", out, first_day, last_day)
     return found

@@ -81,8 +81,9 @@ def _every_day(spark: SparkSession, base: str, days: Sequence[str] | None, count
 
 def zone_disagreements(spark: SparkSession, base: str, days: Sequence[str] | None = None) -> DataFrame:
     """Play and battle-server zones that disagree for the same account and battle, per day."""
-    plays = scan_plays(TableSource(base).plays(spark), _days(days))
-    return _every_day(spark, base, days, quality.zone_disagreements(plays, _audit_on_play_days(spark, base, days)))
+    src = TableSource(base)
+    counts = quality.zone_disagreements(scan_plays(src.plays(spark), _days(days)), scan_audit(src.audit(spark), _days(days)))
+    return counts.where("logymd is not null") if days is None else _every_day(spark, base, days, counts)
 
 
 def ai_accounts(spark: SparkSession, base: str) -> DataFrame:

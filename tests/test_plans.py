@@ -111,3 +111,13 @@ def test_persistent_mismatches_match_a_day_by_day_count(spark, data_root):
             got = {r.heroid: (r.days_compared, r.days_differing, r.longest_streak, r.last_reason)
                    for r in insights.persistent_mismatches(spark, base, k=k).collect()}
             assert got == expected
+
+
+def test_zone_check_and_dated_comparison_read_the_play_log_once_each(spark, data_root):
+    """Besides the plays that they compare, only the day column may be read again."""
+    from lanedrift.plans import quality, sheets
+
+    for job in (quality.zone_disagreements, sheets.as_of_lane_drift):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        scans = [line for line in plan.splitlines() if "Relation [" in line and "roadsort" in line]
+        assert len(scans) <= 2 and plan.count("collect_set(heroid") <= 1
