@@ -190,7 +190,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> LineField:
         F.min("quality").alias("label"), F.max("quality").alias("other")
     ).where("label = other")
     chosen = clear.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).select(F.col("doc_id").alias("_doc_id"), "label")
-    texts = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_doc_id")).where(
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_doc_id")).where(
         F.size(F.split(F.coalesce("text", F.lit("")), "\n")) <= SAMPLE_LINES
     )
     sample = texts.select("text", F.col("label").cast("int").alias("label")).limit(SAMPLE_DOCUMENTS).mapInPandas(

@@ -28,6 +28,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanedrift.llm.shared import written
+
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 17
 BATCH_BYTES = 4 << 20
@@ -83,11 +85,14 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z")
     ``LEAST_SHARED_BYTES`` bytes, the one with the largest ``page_id`` is the response.
     """
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.select(
-        F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
-        F.sha1(payload.cast("binary")).alias("digest"), F.monotonically_increasing_id().alias("row"),
+    # Written once, as rows are read twice below and must keep their numbers; these only tell rows apart that agree in all else.
+    rows = written(
+        pages.select(
+            F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
+            F.sha1(payload.cast("binary")).alias("digest"), F.monotonically_increasing_id().alias("row"),
+        ),
+        "numbered-pages",
     )
-    # The row number only tells rows apart that agree in all else.
     place = F.struct("page_id", "url", "row")
     shared = rows.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy(F.col("digest").alias("shared")).agg(
         F.max(place).alias("last"), F.count(F.lit(1)).alias("n")

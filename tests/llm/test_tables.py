@@ -126,6 +126,23 @@ def test_archives_round_trip(spark, scratch):
         assert bodies == sorted([p[2] for p in pages[1:40:2]] + ["", "é", "é"])
 
 
+def test_revisits_name_the_largest_page_with_their_payload(spark, scratch):
+    """Every payload stays readable, also where pages come out of a shuffle and agree in all columns."""
+    texts = [random.Random(i).randbytes(600).hex() for i in range(5)]
+    pages = [(i % 50, "u", texts[i % 5]) for i in range(100)] + [(60 + i, "u", "short") for i in range(3)]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(7), f"{scratch}/archive")
+    got = warc.read_warc(spark, f"{scratch}/archive").collect()
+    whole = {r.record_id: bytes(r.payload).decode() for r in got if r.record_type == "response"}
+    number = lambda name: int(name.split(":")[2])
+    assert sorted((number(name), text) for name, text in whole.items()) == sorted([(45 + i, texts[i]) for i in range(5)] + pages_of(pages[100:]))
+    revisits = [(number(r.record_id), whole[r.refers_to]) for r in got if r.record_type == "revisit"]
+    assert sorted(revisits + [(number(name), text) for name, text in whole.items()]) == sorted(pages_of(pages))
+
+
+def pages_of(rows):
+    return [(page_id, text) for page_id, _, text in rows]
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((300, 8)).astype(np.float32)
@@ -155,7 +172,8 @@ def test_personal_data_places(spark):
 def test_quality_scores_on_held_out_rows(spark):
     rows = [(i, sentence(i, 30) if i % 2 else sentence(i, 30).replace(" ", "%% ## "), i % 2) for i in range(200)]
     df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    field = line_quality.fit_quality(df.select("doc_id", "text"), df.where("doc_id < 120").select("doc_id", "quality"))
+    clashing = df.select("doc_id", "text", F.lit(0).alias("label"), F.lit(0).alias("other"))
+    field = line_quality.fit_quality(clashing, df.where("doc_id < 120").select("doc_id", "quality"))
     scored = line_quality.score_quality(df.select("doc_id", "text"), field).where("doc_id >= 120").collect()
     assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored)
 
