@@ -91,7 +91,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z")
             F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
             F.sha1(payload.cast("binary")).alias("digest"), F.monotonically_increasing_id().alias("row"),
         ),
-        "numbered-pages",
+        "numbered-pages", "zstd",
     )
     place = F.struct("page_id", "url", "row")
     shared = rows.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy(F.col("digest").alias("shared")).agg(
