@@ -6,21 +6,23 @@ under the same element, more strongly the closer they are in the document tree.
 minimum cut between the terminals labels all blocks at the lowest total cost, so that a
 short line inside an article stays with it.
 
-What speaks for a terminal is, first, the meaning of the elements around a block (an
-article, a menu, an advert, readers' comments), and second, the shape of its text, by a
-logistic regression. Blocks whose elements are clear teach the regression; it is fitted
-on a bounded sample of pages.
+The classifier is a logistic regression over the shape of a block's text and the meaning
+of the elements around it (an article, a menu, an advert, readers' comments). Blocks whose
+elements are clear teach it, on a bounded sample of pages. It sees each of them twice, with
+and without that meaning, so that it can also judge pages whose elements tell nothing.
 
 Defined cases: a null page is empty and has an empty text; unclosed and stray tags are
-read as browsers do; a page without any clear block is judged by the shape of its text.
+read as browsers do; a page without any clear block is judged by the shape of its text;
+where no page has any, blocks whose elements say nothing are left out.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,9 +33,9 @@ from lanedrift.llm.line_quality import LineField, fit_field
 from lanedrift.llm.shared import slices
 
 SAMPLE_PAGES = 500  # pages that the classifier is fitted on
-CLEAR, MOST_SHAPE = 12.0, 3.0  # capacity for clear elements, and most that the shape of a text can add
-SMOOTHNESS = 1.0
-SHAPES = ("length", "share in links", "ends a sentence", "heading", "capitals", "digits")
+SMOOTHNESS = 2.0
+FEATURES = ("length", "share in links", "ends a sentence", "heading", "capitals", "digits", "elements")
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -74,17 +76,43 @@ def _meaning(name: str, rest: str) -> int:
     return int(bool(words & CONTENT_WORDS))
 
 
-def blocks_of(html: str) -> list[tuple[str, int, tuple[int, ...], int, bool]]:
-    """Text, meaning, path of open elements, characters in links and whether it is a heading, for every block."""
+class Element(NamedTuple):
+    name: str
+    number: int
+    meaning: int  # boilerplate outside makes all inside boilerplate
+    heading: bool
+
+
+class Block(NamedTuple):
+    text: str
+    meaning: int
+    depth: int  # open elements around it
+    common: int  # how many of them are also around the block before
+    around: tuple[int, ...]  # numbers of the innermost two
+    linked: int  # characters in links
+    heading: bool
+
+
+def blocks_of(html: str) -> list[Block]:
+    """The blocks of text of a page, in page order."""
     blocks, parts, linked, in_link, at, number = [], [], 0, False, 0, 0
-    open_: list[tuple[str, int, int]] = [("", 0, 0)]  # name, number and meaning: boilerplate outside makes all inside boilerplate
+    open_, names, common = [Element("", 0, 0, False)], Counter(), 1
 
     def end_block() -> None:
-        nonlocal parts, linked
+        nonlocal parts, linked, common
         if parts and (text := " ".join("".join(parts).split())):
-            blocks.append((text, open_[-1][2], tuple(x[1] for x in open_), min(linked, len(text)), any(re.fullmatch("h[1-6]", x[0]) for x in open_)))
+            inner = open_[-1]
+            blocks.append(Block(text, inner.meaning, len(open_), common, tuple(x.number for x in open_[-2:]), min(linked, len(text)), inner.heading))
+            common = len(open_)
         parts, linked = [], 0
 
+    def leave() -> str:
+        nonlocal common
+        name = open_.pop().name
+        names[name] -= 1
+        common = min(common, len(open_))
+        return name
+
     def add(raw: str) -> None:
         nonlocal linked
         if raw:
@@ -109,41 +137,41 @@ def blocks_of(html: str) -> list[tuple[str, int, tuple[int, ...], int, bool]]:
         else:
             end_block()
             if tag["end"]:
-                for i in range(len(open_) - 1, 0, -1):
-                    if open_[i][0] == name:
-                        del open_[i:]
-                        break
+                while names[name] and leave() != name:
+                    pass
             elif name not in VOID:
                 group = SIBLINGS.get(name)
-                if open_[-1][0] == "p" or group and SIBLINGS.get(open_[-1][0]) == group:
-                    open_.pop()
+                if open_[-1].name == "p" or group and SIBLINGS.get(open_[-1].name) == group:
+                    leave()
                 number += 1
-                around, own = open_[-1][2], _meaning(name, tag["rest"])
+                around, own = open_[-1].meaning, _meaning(name, tag["rest"])
                 if name == "header" and around == 0:
                     own = -1  # of the page; an article's own header is part of it
-                open_.append((name, number, -1 if around < 0 else own or around))
+                open_.append(Element(name, number, -1 if around < 0 else own or around, open_[-1].heading or name in HEADINGS))
+                names[name] += 1
     add(html[at:])
     end_block()
     return blocks
 
 
-def shapes_of(blocks: list[tuple]) -> np.ndarray:
+def features_of(blocks: list[Block]) -> np.ndarray:
     rows = [
-        (np.log1p(len(t)), linked / len(t), t[-1] in ".!?…\"”»", heading, sum(map(str.isupper, t)) / len(t), sum(map(str.isdigit, t)) / len(t))
-        for t, _, _, linked, heading in blocks
+        (
+            np.log1p(len(t := x.text)), x.linked / len(t), t[-1] in ".!?…\"”»", x.heading,
+            sum(map(str.isupper, t)) / len(t), sum(map(str.isdigit, t)) / len(t), x.meaning,
+        )
+        for x in blocks
     ]
-    return np.array(rows, dtype=np.float64).reshape(-1, len(SHAPES))
+    return np.array(rows, dtype=np.float64).reshape(-1, len(FEATURES))
 
 
-def ties_of(blocks: list[tuple]) -> list[tuple[int, int, float]]:
+def ties_of(blocks: list[Block]) -> list[tuple[int, int, float]]:
     """Smoothness edges: to the next block, and to the last one before it under the same element."""
     ties, under = [], {}
-    for i, (_, _, path, _, _) in enumerate(blocks):
+    for i, block in enumerate(blocks):
         if i:
-            last = blocks[i - 1][2]
-            common = next((n for n, (a, b) in enumerate(zip(last, path)) if a != b), min(len(last), len(path)))
-            ties.append((i - 1, i, SMOOTHNESS / (1 + len(last) + len(path) - 2 * common)))
-        for element in path[-2:]:
+            ties.append((i - 1, i, SMOOTHNESS / (1 + blocks[i - 1].depth + block.depth - 2 * block.common)))
+        for element in block.around:
             if (before := under.get(element, i - 1)) < i - 1:
                 ties.append((before, i, SMOOTHNESS / 4))
             under[element] = i
@@ -202,40 +230,49 @@ def minimum_cut(leaning: list[float], ties: list[tuple[int, int, float]]) -> lis
     return [bool(x) for x in label]
 
 
-def main_texts(pages: list[str | None], shape: LineField) -> list[str]:
+def main_texts(pages: list[str | None], classifier: LineField) -> list[str]:
     """Main text of each page: its content blocks in page order, one per line."""
     found = [blocks_of(html or "") for html in pages]
-    odds = shape.evidence(shapes_of([block for blocks in found for block in blocks])) @ shape.weights
-    odds, at, texts = np.clip(odds, -MOST_SHAPE, MOST_SHAPE), 0, []
+    odds = (classifier.evidence(features_of([block for blocks in found for block in blocks])) @ classifier.weights).tolist()
+    at, texts = 0, []
     for blocks in found:
-        leaning = [CLEAR * block[1] + own for block, own in zip(blocks, odds[at : at + len(blocks)].tolist())]
+        kept = minimum_cut(odds[at : at + len(blocks)], ties_of(blocks))
         at += len(blocks)
-        texts.append("\n".join(block[0] for block, kept in zip(blocks, minimum_cut(leaning, ties_of(blocks))) if kept))
+        texts.append("\n".join(block.text for block, is_content in zip(blocks, kept) if is_content))
     return texts
 
 
 def _clear_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in slices(batches, "html"):
-        clear = [block for html in part["html"] for block in blocks_of(html or "") if block[1]]
-        yield pd.DataFrame({"shape": list(shapes_of(clear)), "label": [int(block[1] > 0) for block in clear]})
+        clear = [block for html in part["html"] for block in blocks_of(html or "") if block.meaning]
+        yield pd.DataFrame({"features": list(features_of(clear))})
+
+
+def fit_blocks(clear: np.ndarray) -> LineField:
+    """The classifier, from the features of clear blocks."""
+    unnamed, known = clear.copy(), np.zeros((2, len(FEATURES)))
+    unnamed[:, -1] = 0
+    known[:, -1] = 1, -1  # what clear elements mean is known without any page
+    features = np.concatenate([clear, unnamed, known])
+    labels = np.concatenate([clear[:, -1], clear[:, -1], known[:, -1]]) > 0
+    return fit_field(features, np.ones(len(features), dtype=np.int64), labels.astype(np.int64))
 
 
-def fit_shapes(pages: DataFrame) -> LineField:
-    """The classifier of text shapes, from the clear blocks of up to ``SAMPLE_PAGES`` pages chosen by a hash of their id."""
+def fit_classifier(pages: DataFrame) -> LineField:
+    """The classifier, from the clear blocks of up to ``SAMPLE_PAGES`` pages chosen by a hash of their id."""
     chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).distinct()
     sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").limit(SAMPLE_PAGES).select("html")
-    blocks = sample.mapInPandas(_clear_blocks, "shape array<double>, label int").toPandas()
-    shapes = np.stack(blocks["shape"].to_numpy()) if len(blocks) else np.empty((0, len(SHAPES)))
-    return fit_field(shapes, np.ones(len(blocks), dtype=np.int64), blocks["label"].to_numpy(dtype=np.int64))
+    blocks = sample.mapInPandas(_clear_blocks, "features array<double>").toPandas()["features"]
+    return fit_blocks(np.stack(blocks.to_numpy()) if len(blocks) else np.empty((0, len(FEATURES))))
 
 
-def extract_main_text(pages: DataFrame, shape: LineField | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, classifier: LineField | None = None) -> DataFrame:
     """``page_id, url, text`` of every page."""
-    shape = shape or fit_shapes(pages)
+    classifier = classifier or fit_classifier(pages)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(batches, "html"):
-            yield part.assign(text=main_texts(part["html"].tolist(), shape)).drop(columns="html")
+            yield part.assign(text=main_texts(part["html"].tolist(), classifier)).drop(columns="html")
 
     kinds = {c: pages.schema[c].dataType.simpleString() for c in ("page_id", "url")}
     return pages.select("page_id", "url", "html").mapInPandas(extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
