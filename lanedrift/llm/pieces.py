@@ -10,6 +10,9 @@ no such sum: its result is the one path in which no merge across the border of t
 neighbouring pieces would have come first. So there the search follows only pieces that
 may stand behind the last one, which gives exactly the model's own merges.
 
+Long words seldom have others of their length to advance with. Each is then searched alone,
+in blocks of characters, and visits only pieces that occur in it.
+
 Characters without a piece become their UTF-8 bytes. The model's file is read once, by
 the program that starts the job; its table of pieces travels with the tasks.
 
@@ -30,6 +33,9 @@ from lanedrift.llm.shared import slices
 
 SPACE = 0x2581  # stands for a space in pieces
 LONG_WORD = 32  # longer words are also cut where no piece could join two characters
+FEW_WORDS = 32  # so few long words of one length are searched one by one
+LONE_BLOCK = 1 << 16
+AT_ONCE = 500_000  # characters encoded together; each needs about 100 bytes meanwhile
 _FACTOR = 0x9E3779B97F4A7C15
 _NONE = -1
 
@@ -230,6 +236,54 @@ def encode_words(words: np.ndarray, borders: Borders) -> tuple[np.ndarray, np.nd
     return ids[np.arange(length) >= (length - numbers)[:, None]], numbers
 
 
+def _pieces_in(points: np.ndarray, table: PieceTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and place of every piece that occurs, by end, and longer ones first."""
+    sums, (_, inverse) = _hashes(points), _powers(len(points))
+    starts, ends, places = [], [], []
+    for n in range(min(table.longest, len(points)), 0, -1):
+        found = table.find((sums[n:] - sums[:-n]) * inverse[: len(points) - n + 1])
+        starts.append(np.flatnonzero(found >= 0))
+        ends.append(starts[-1] + n)
+        places.append(found[starts[-1]])
+    starts, ends, places = map(np.concatenate, (starts, ends, places))
+    order = np.argsort(ends, kind="stable")
+    return starts[order], ends[order], places[order]
+
+
+def encode_lone_word(word: np.ndarray, borders: Borders) -> np.ndarray:
+    """Ids of one word of any length; the same result as ``encode_words``."""
+    table, length, size = borders.table, len(word), len(borders.table.ids)
+    merges, scores = len(table.merged) > 1, table.scores.tolist()
+    best, last, width = [0.0] + [-np.inf] * length, [_NONE] * (length + 1), [1] * (length + 1)
+    for begin in range(0, length, LONE_BLOCK):
+        # Pieces that end in this block, and those that may stand before them.
+        low, stop = max(0, begin - 2 * table.longest), min(begin + LONE_BLOCK, length)
+        starts, ends, places = _pieces_in(word[low:stop], table)
+        allowed: set[int] = set()
+        if merges:
+            first = np.searchsorted(ends, starts, side="left")
+            before = np.searchsorted(ends, starts, side="right") - first
+            pairs = np.unique(places[_gather(first, before)] * size + np.repeat(places, before))
+            allowed = set(pairs[borders.may_follow(pairs // size, pairs % size)].tolist())
+        bounds = np.searchsorted(ends, np.arange(begin - low + 1, stop - low + 2)).tolist()
+        starts, places = (starts + low).tolist(), places.tolist()
+        for end, here, after in zip(range(begin + 1, stop + 1), bounds, bounds[1:]):
+            for start, piece in zip(starts[here:after], places[here:after]):
+                if merges and last[start] >= 0 and last[start] * size + piece not in allowed:
+                    continue
+                if (score := best[start] + scores[piece]) > best[end]:
+                    best[end], last[end], width[end] = score, piece, end - start
+                    if merges:
+                        break  # merges lead to one path only
+            if best[end] == -np.inf:
+                best[end] = best[end - 1] - 1e6
+    ids, at = [], length
+    while at > 0:
+        ids.append(int(table.ids[last[at]]) if last[at] >= 0 else -1 - int(word[at - 1]))
+        at -= width[at]
+    return np.array(ids[::-1], dtype=np.int64)
+
+
 def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices of all ranges ``[start, start + length)``, one after the other."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
@@ -277,7 +331,13 @@ class Encoder:
         order = np.argsort(lengths, kind="stable")
         ids, numbers = [self.ids], []
         for part in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-            found = encode_words(points[begins[part][:, None] + np.arange(lengths[part[0]])], self.borders)
+            length = lengths[part[0]]
+            if length > LONG_WORD and len(part) < FEW_WORDS:
+                found = [encode_lone_word(points[begin : begin + length], self.borders) for begin in begins[part].tolist()]
+                ids += found
+                numbers.append(np.array([len(x) for x in found]))
+                continue
+            found = encode_words(points[begins[part][:, None] + np.arange(length)], self.borders)
             ids.append(found[0])
             numbers.append(found[1])
         numbers = np.concatenate(numbers)
@@ -337,7 +397,7 @@ def encode_texts(docs: DataFrame, table: PieceTable) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(table)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", AT_ONCE):
             texts = [text or "" for text in part["text"]]
             tokens = encoder.encode(texts)
             part["tokens"] = [ids.astype(np.int32) for ids in tokens]

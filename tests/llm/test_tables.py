@@ -202,6 +202,40 @@ def test_rare_kinds_get_a_threshold(spark, monkeypatch):
     assert set(model.thresholds) == {"email", "ip"}
 
 
+def test_trees_find_loose_forms_and_leave_decoys(spark):
+    # All persons, numbers and addresses are made up for the test.
+    draw = random.Random(8)
+
+    def card():
+        start = "4" + "".join(draw.choices("0123456789", k=14))
+        double = sum(sum(divmod(int(c) * (2 - i % 2), 10)) for i, c in enumerate(start))
+        return start + str(-double % 10)
+
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+    name = lambda: draw.choice(["ann", "bo.lee", "c_day", "dora7", "eve", "f.hill"])
+    site = lambda: draw.choice(["river", "stone-house", "mail.green", "walks"]) + "." + draw.choice(["com", "org", "net", "de"])
+    taught = []
+    for i in range(600):
+        number = card()
+        find = [f"{name()}@{site()}", ".".join(str(draw.randrange(256)) for _ in range(4)), " ".join(number[j : j + 4] for j in (0, 4, 8, 12)), f"+1 ({digits(3)}) 555-{digits(4)}"][i % 4]
+        taught.append((i, f"{sentence(i, 6)} {find} {sentence(i + 1, 6)}"))
+    model = personal_data.fit_spans(spark.createDataFrame(taught, "doc_id long, text string"))
+    planted = []
+    for _ in range(40):
+        number, (host, end) = card(), site().rsplit(".", 1)
+        planted += [
+            ("email", f"{name()} (at) {host} (dot) {end}"), ("ip", "[.]".join(str(draw.randrange(256)) for _ in range(4))),
+            ("card", ".".join(number[j : j + 4] for j in (0, 4, 8, 12))), ("phone", f"({digits(3)}) 555-{digits(4)}"),
+            (None, f"at {draw.randint(1, 9)}.{digits(2)}"), (None, f"house at {draw.choice(['noon', 'night'])}.Then"), (None, f"{draw.randint(10, 99)} {digits(3)} {digits(3)}"),
+            (None, f"19{digits(2)}-20{digits(2)}-20{digits(2)}"), (None, f"20{digits(2)}/20{digits(2)}/20{digits(2)}/20{digits(2)}"),
+        ]
+    texts = [(i, f"{sentence(i, 5)} {text} {sentence(i + 7, 5)}") for i, (_, text) in enumerate(planted)]
+    found = {r.row.doc_id: {x.kind for x in r.more} for r in personal_data.find_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
+    recall = {kind: np.mean([kind in found[i] for i, (k, _) in enumerate(planted) if k == kind]) for kind in personal_data.KINDS}
+    false_finds = np.mean([bool(found[i]) for i, (k, _) in enumerate(planted) if k is None])
+    assert min(recall.values()) >= 0.9 and false_finds <= 0.03
+
+
 def test_rounding_of_long_vectors_loses_no_neighbour():
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((50, 64))
@@ -215,8 +249,8 @@ def test_rounding_of_long_vectors_loses_no_neighbour():
 
 
 def test_shapes_count_whole_blocks():
-    block = ("a" * 200 + "B" * 100 + "1" * 100, 0, (0,), 0, False)
-    assert main_text.shapes_of([block])[0, 4:].tolist() == [0.25, 0.25]
+    block = main_text.Block("a" * 200 + "B" * 100 + "1" * 100, 0, 1, 1, (0,), 0, False)
+    assert main_text.features_of([block])[0, 4:6].tolist() == [0.25, 0.25]
 
 
 def test_widely_spaced_ip_numbers_are_searched(spark):

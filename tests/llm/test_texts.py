@@ -31,6 +31,19 @@ def test_pieces_equal_the_library_and_round_trip(table):
     assert [pieces.decode(ids, table) for ids in got] == odd_texts()
 
 
+def test_long_unbroken_texts(table, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    monkeypatch.setattr(pieces, "LONE_BLOCK", 100)
+    library, draw = SentencePieceProcessor(model_file=MODEL), random.Random(4)
+    texts = ["".join(draw.choices(symbols, k=n)) for symbols, n in (("abcdeinorst", 3000), ("ab=0é日", 900), ("a", 777), ("theinguo\U0001F600", 2000))]
+    assert [ids.tolist() for ids in pieces.Encoder(table).encode(texts)] == library.encode(texts)
+    # A unigram search of one word equals the search of many.
+    made_up = pieces.piece_table([(t, -1.0 - i / 7, i) for i, t in enumerate(["a", "b", "ab", "bba", "aab", "▁"])], [0] * 256, [b""] * 6, merges=False)
+    word = np.array([ord(c) for c in draw.choices("abc", k=500)])
+    assert pieces.encode_lone_word(word, pieces.Borders(made_up)).tolist() == pieces.encode_words(word[None], pieces.Borders(made_up))[0].tolist()
+
+
 def test_unigram_search_finds_the_best_sum():
     made_up = [("a", -1.0), ("b", -1.5), ("ab", -1.7), ("ba", -2.2), ("aba", -3.1), ("▁", -0.5), ("▁a", -1.2)]
     table = pieces.piece_table([(text, score, i) for i, (text, score) in enumerate(made_up)], [0] * 256, [t.replace("▁", " ").encode() for t, _ in made_up], merges=False)
@@ -56,12 +69,31 @@ def test_minimum_cut_has_the_lowest_cost():
 
 
 def test_main_text_of_made_up_pages():
-    shape = line_quality.fit_field(np.empty((0, 6)), np.empty(0, np.int64), np.empty(0, np.int64))
+    classifier = main_text.fit_blocks(np.empty((0, len(main_text.FEATURES))))
     page = """<html><head><title>No</title><script>var a = "</p>";</script></head><body><header>Site</header><nav><a href="/">Home</a></nav>
     <article><header><h1>A &amp; B</h1></header><p>First <b>bold</b>
       line.<p>Second&nbsp;one<br>goes on.<div class="share-box">Share!</div><!-- <p>hidden</p> --></article>
     <aside>Side</aside><section id="comments"><p>Nice article.</section><form>Name</form><footer>Foot"""
-    assert main_text.main_texts([page, None, "", "<p"], shape) == ["A & B\nFirst bold line.\nSecond one goes on.", "", "", ""]
+    assert main_text.main_texts([page, None, "", "<p"], classifier) == ["A & B\nFirst bold line.\nSecond one goes on.", "", "", ""]
+
+
+def test_cut_decides_where_elements_tell_nothing():
+    # Made-up pages: articles of long sentences between menus of short links teach the shapes.
+    sentence = "The river runs slowly past the old stone house, and nobody in the village minds."
+    menu, story = "".join(f"<li><a href='/'>Page {i}</a>" for i in range(6)), f"<p>{sentence}<p>{sentence}<p>{sentence}"
+    taught = main_text.blocks_of(f"<nav><ul>{menu}</ul></nav><article>{story}</article>" * 5)
+    classifier = main_text.fit_blocks(main_text.features_of(taught))
+    page = f"<div><ul>{menu}</ul></div><div><p>{sentence}<p>{sentence}<p>So on<p>{sentence}<p>{sentence}</div>"
+    blocks = main_text.blocks_of(page)
+    odds = classifier.evidence(main_text.features_of(blocks)) @ classifier.weights
+    short = next(i for i, block in enumerate(blocks) if block.text == "So on")
+    assert odds[short] < 0
+    assert main_text.main_texts([page], classifier) == ["\n".join([sentence, sentence, "So on", sentence, sentence])]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    blocks = main_text.blocks_of("<div>x" * 50_000 + "</section>" * 50_000 + "</div>" * 50_000 + "y")
+    assert (len(blocks), blocks[-2].depth, blocks[-1].depth, blocks[-1].common) == (50_001, 50_001, 1, 1)
 
 
 def test_signatures_estimate_similarity():
