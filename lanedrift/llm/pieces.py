@@ -35,7 +35,6 @@ SPACE = 0x2581  # stands for a space in pieces
 LONG_WORD = 32  # longer words are also cut where no piece could join two characters
 FEW_WORDS = 32  # so few long words of one length are searched one by one
 LONE_BLOCK = 1 << 16
-AT_ONCE = 500_000  # characters encoded together; each needs about 100 bytes meanwhile
 _FACTOR = 0x9E3779B97F4A7C15
 _NONE = -1
 
@@ -344,7 +343,7 @@ class Encoder:
         starts = len(self.ids) + np.cumsum(numbers) - numbers
         self.ids = np.concatenate(ids)
         known = np.r_[self.known, hashes[order]]
-        by_hash = np.argsort(known)
+        by_hash = np.argsort(known, kind="stable")  # fast, as most are sorted already
         self.known, self.starts, self.numbers = known[by_hash], np.r_[self.starts, starts][by_hash], np.r_[self.numbers, numbers][by_hash]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -368,6 +367,7 @@ class Encoder:
         power, inverse = _powers(len(points))
         sums = np.r_[np.uint64(0), np.cumsum((points.astype(np.uint64) + np.uint64(1)) * power[:-1], dtype=np.uint64)]
         hashes = (sums[begins + lengths] - sums[begins]) * inverse[begins]
+        del power, inverse, sums  # large, and not needed while words are searched
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > self.remembered:
             self._forget()
@@ -397,7 +397,7 @@ def encode_texts(docs: DataFrame, table: PieceTable) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(table)
-        for part in slices(batches, "text", AT_ONCE):
+        for part in slices(batches, "text"):
             texts = [text or "" for text in part["text"]]
             tokens = encoder.encode(texts)
             part["tokens"] = [ids.astype(np.int32) for ids in tokens]
