@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanedrift.operators.quality import local_day
@@ -19,29 +19,41 @@ def repaired_plays(plays: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFram
 
 
 def tagged_rows(plays: DataFrame, audit: DataFrame) -> DataFrame:
-    """The distinct rows of both logs: ``log``, the participant's key, and the row in ``play`` or ``audit``."""
+    """The rows of both logs: ``log``, the participant's key, and the row in ``play`` or ``audit``."""
     tag = lambda df, log, values: df.select(
         F.lit(log).alias("log"), *PARTICIPANT, F.struct("logymd", "zoneid", *values).alias("play" if log == "battle_plays" else "audit")
-    ).distinct()
+    )
     return tag(plays, "battle_plays", PLAY_VALUES).unionByName(tag(audit, "battle_audit", AUDIT_VALUES), allowMissingColumns=True)
 
 
 def merged_participants(tagged: DataFrame) -> DataFrame:
-    """One row per participant found in either log, with ``plays`` and ``audits``, the numbers of its different rows there.
+    """One row per participant found in either log, and every different row that cannot be merged, with its ``reason``.
 
-    Only counts and one row of each log are kept while a key is gathered, so that a key
-    with very many rows needs no more room than others.
+    Rows meet by battle in the only exchange of the logs, and one sort puts a participant's rows
+    next to each other, equal ones in sequence. So neither a second pass over the logs nor memory
+    for all rows of a key is needed.
     """
-    return tagged.where(F.col("accountid").isNotNull() & F.col("heroid").isNotNull()).groupBy(*PARTICIPANT).agg(
-        F.count("play").alias("plays"), F.count("audit").alias("audits"), F.max("play").alias("play"), F.max("audit").alias("audit")
+    participant = Window.partitionBy(*PARTICIPANT)
+    in_order = participant.orderBy("play", "audit")
+    differ = lambda log: F.min(log).over(participant) != F.max(log).over(participant)
+    unnamed = F.col("accountid").isNull() | F.col("heroid").isNull()
+    same = F.lag("play").over(in_order).eqNullSafe(F.col("play")) & F.lag("audit").over(in_order).eqNullSafe(F.col("audit"))
+    marked = tagged.repartition("battleid").select(
+        "*", F.row_number().over(in_order).alias("_place"), same.alias("_same"),
+        F.when(unnamed, "missing_key").when(differ("play") | differ("audit"), "conflict").alias("reason"),
+        *[F.max(log).over(participant).alias(f"_{log}") for log in ("play", "audit")],
+    )
+    merged = F.col("reason").isNull()
+    return marked.where((F.col("_place") == 1) | (~merged & ~F.col("_same"))).select(
+        "log", "reason", *PARTICIPANT, *[F.when(merged, F.col(f"_{log}")).otherwise(F.col(log)).alias(log) for log in ("play", "audit")]
     )
 
 
 def participant_records(merged: DataFrame) -> DataFrame:
     """The merged rows without contradiction, with the columns of both logs."""
-    return merged.where((F.col("plays") <= 1) & (F.col("audits") <= 1)).select(
+    return merged.where(F.col("reason").isNull()).select(
         F.coalesce("audit.logymd", "play.logymd").alias("logymd"), *PARTICIPANT,
-        F.when(F.col("plays") == 0, "audit").when(F.col("audits") == 0, "plays").otherwise("both").alias("source"),
+        F.when(F.col("play").isNull(), "audit").when(F.col("audit").isNull(), "plays").otherwise("both").alias("source"),
         F.col("play.logymd").alias("play_day"), F.col("audit.logymd").alias("audit_day"),
         F.col("play.zoneid").alias("play_zone"), F.col("audit.zoneid").alias("audit_zone"),
         *[F.col(f"play.{name}") for name in PLAY_VALUES], *[F.col(f"audit.{name}") for name in AUDIT_VALUES],
@@ -49,8 +61,6 @@ def participant_records(merged: DataFrame) -> DataFrame:
 
 
 def set_aside(tagged: DataFrame, merged: DataFrame) -> DataFrame:
-    """The rows left out of the records: those without a full key, and all rows of keys whose rows contradict each other."""
-    unnamed = tagged.where(F.col("accountid").isNull() | F.col("heroid").isNull()).withColumn("reason", F.lit("missing_key"))
-    conflicts = merged.where((F.col("plays") > 1) | (F.col("audits") > 1)).select(*PARTICIPANT)
-    rows = unnamed.unionByName(tagged.join(conflicts, PARTICIPANT, "left_semi").withColumn("reason", F.lit("conflict")))
-    return rows.select(F.coalesce("audit.logymd", "play.logymd").alias("logymd"), "log", "reason", *PARTICIPANT, "play", "audit")
+    """The rows left out of the records, with the columns of ``tagged``: those without a full key, and all rows of keys whose rows contradict each other."""
+    rest = [name for name in tagged.columns if name != "log"]
+    return merged.where(F.col("reason").isNotNull()).select(F.coalesce("audit.logymd", "play.logymd").alias("logymd"), "log", "reason", *rest)

@@ -63,8 +63,8 @@ def battle_log_merge(spark: SparkSession, base: str, path: str | None = None) ->
     ``set-aside`` the rows without a full key or in contradiction, with their log and reason.
     """
     src, path = TableSource(base), path or new_folder(spark, "merged-logs")
-    # Both are read several times below, and come out of full exchanges of the logs.
-    tagged = stored(merge.tagged_rows(src.plays(spark), src.audit(spark)), "distinct-rows")
+    tagged = merge.tagged_rows(src.plays(spark), src.audit(spark))
+    # Read several times below, and comes out of a full exchange of the logs.
     merged = stored(merge.merged_participants(tagged), "participants")
     records, rest = merge.participant_records(merged), merge.set_aside(tagged, merged)
     DayTable(f"{path}/set-aside", rest.schema).replace(by_day(rest), None)

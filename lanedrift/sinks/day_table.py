@@ -28,11 +28,16 @@ FILE_ROWS = 1_000_000
 
 
 def by_day(rows: DataFrame, file_rows: int = FILE_ROWS) -> DataFrame:
-    """``rows`` dealt out so that each day is written to one file per ``file_rows`` rows begun, by as many tasks."""
+    """``rows`` dealt out so that each day is written to one file per ``file_rows`` rows begun, by as many tasks.
+
+    Rows of one battle go to the same file: side by side, their like values take less room on the way and in the file.
+    """
     files = rows.groupBy("logymd").agg((F.floor((F.count(F.lit(1)) - 1) / file_rows) + 1).alias("_files"))
     # A row for each calendar day.
     joined = rows.withColumnRenamed("logymd", "_day").join(F.broadcast(files), F.col("_day").eqNullSafe(F.col("logymd"))).drop("_day")
     mixed = F.xxhash64(*[c for c in rows.columns if c != "logymd"])
+    if "battleid" in rows.columns:
+        mixed = F.when(F.col("battleid").isNull(), mixed).otherwise(F.xxhash64("battleid"))
     return joined.withColumn("_file", F.pmod(mixed, "_files")).repartition("logymd", "_file").select(*rows.columns)
 
 
