@@ -7,12 +7,14 @@ aggregate with partial aggregation before its exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanedrift.operators import cohort
 from lanedrift.spec import DEFAULT_SPEC, AuditSpec
 
+TASK_ROWS = 200_000
+
 
 def _zero() -> F.Column:
     return F.lit(0).cast("bigint")
@@ -30,6 +32,16 @@ def unknown_lane_codes(plays: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> Data
     )
 
 
+def by_battle(log: DataFrame) -> DataFrame:
+    """The rows of a log with each day's battles whole in one task, of about ``TASK_ROWS`` rows.
+
+    Groupings by day and battle then need no further exchange, and a task's memory does not grow
+    with the log. Grouping inside each input file first would hold most of its rows in memory, as
+    hardly any are equal; and tasks sized by bytes get very many rows of so few and like values.
+    """
+    return log.repartition(log.count() // TASK_ROWS + 1, "logymd", "battleid")
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Per day: rows, distinct rows over all columns (nulls equal), extra rows and repeated groups."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -151,12 +163,17 @@ def flagged_play_loss(eligible: DataFrame, audit: DataFrame, spec: AuditSpec = D
 
 
 def ai_battle_rate(audit: DataFrame) -> DataFrame:
-    """Per day and zone: battles, battles with an AI-controlled participant, and their rate."""
+    """Per day and zone: battles, battles with an AI-controlled participant, and their rate.
+
+    A battle's rows meet in one exchange, which serves both its zones and its flag.
+    """
     flag = (F.col("fake_ai").isNotNull() & (F.col("fake_ai") != 0)).cast("int")
-    per_battle = audit.groupBy("logymd", "battleid").agg(F.max(flag).alias("_ai"))
-    zones = audit.select("logymd", "battleid", "zoneid").distinct()
-    return zones.join(per_battle, ["logymd", "battleid"]).groupBy("logymd", "zoneid").agg(
-        F.count_distinct("battleid").alias("battles"), F.count_if(F.col("_ai") == 1).alias("ai_battles")
+    named = audit.where(F.col("logymd").isNotNull() & F.col("battleid").isNotNull())
+    rows = by_battle(named.select("logymd", "battleid", "zoneid", flag.alias("_ai")))
+    zones = rows.groupBy("logymd", "battleid", "zoneid").agg(F.max("_ai").alias("_ai"))
+    known = zones.withColumn("_ai", F.max("_ai").over(Window.partitionBy("logymd", "battleid")))
+    return known.groupBy("logymd", "zoneid").agg(
+        F.count(F.lit(1)).alias("battles"), F.count_if(F.col("_ai") == 1).alias("ai_battles")
     ).select("logymd", "zoneid", "battles", "ai_battles", (F.col("ai_battles") / F.col("battles")).cast("double").alias("rate"))
 
 

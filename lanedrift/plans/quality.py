@@ -25,7 +25,8 @@ def _audit_on_play_days(spark: SparkSession, base: str, days: Sequence[str] | No
     """Battle-server rows of the requested days; by default, of every day in the play log."""
     audit = scan_audit(TableSource(base).audit(spark), _days(days))
     if days is None:
-        audit = audit.join(_plays_days(spark, base), "logymd", "left_semi")
+        # Calendar days; without the hint the whole log would be exchanged by day for this join.
+        audit = audit.join(F.broadcast(_plays_days(spark, base)), "logymd", "left_semi")
     return audit
 
 

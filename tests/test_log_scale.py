@@ -23,6 +23,13 @@ def _only_grouped_after_exchange(df):
     return "Aggregate" not in _plan(df).rsplit("Exchange hashpartitioning(logymd", 1)[1]
 
 
+def test_flags_and_zones_of_a_battle_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 5)
+    rates = quality.ai_battle_rate(_audit(spark))
+    assert sorted(map(tuple, rates.collect())) == [("a", 5, 2, 1, 0.5), ("a", 6, 1, 1, 1.0)]
+    assert _only_grouped_after_exchange(rates) and _plan(rates).count("Exchange hashpartitioning") == 2
+
+
 def test_logs_are_exchanged_once_to_be_merged(spark):
     plays = spark.createDataFrame(
         [("a", 1, 1, 1, 5), ("a", 1, 1, 1, 5), ("a", 1, 2, 2, 5), ("b", 1, 2, 2, 5), ("b", 1, 2, 2, 5), ("a", 1, None, 2, 5), ("a", 1, None, 2, 5)],
