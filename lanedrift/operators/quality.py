@@ -42,6 +42,11 @@ def by_battle(log: DataFrame) -> DataFrame:
     return log.repartition(log.count() // TASK_ROWS + 1, "logymd", "battleid")
 
 
+def distinct_rows(log: DataFrame) -> DataFrame:
+    """The different rows of a log, nulls being equal, each with ``_n``, how often it occurs."""
+    return by_battle(log).groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Per day: rows, distinct rows over all columns (nulls equal), extra rows and repeated groups."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -54,14 +59,19 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 def duplicate_audit_rows(audit: DataFrame, spec: AuditSpec = DEFAULT_SPEC) -> DataFrame:
     """Per day of the battle-server log: rows, extra repeated rows, battles and short or long rosters."""
-    dup = duplicate_rows(audit).select("logymd", "rows", "extra_rows")
-    per_battle = audit.groupBy("logymd", "battleid").agg(F.count_distinct("accountid").alias("_accounts"))
-    rosters = per_battle.groupBy("logymd").agg(
+    seats = distinct_rows(audit.where(F.col("logymd").isNotNull())).groupBy("logymd", "battleid", "accountid").agg(
+        F.sum("_n").alias("_rows"), F.sum(F.col("_n") - 1).alias("_extra")
+    )
+    per_battle = seats.groupBy("logymd", "battleid").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_extra").alias("_extra"), F.count("accountid").alias("_accounts")
+    )
+    return per_battle.groupBy("logymd").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_extra").alias("extra_rows"),
         F.count("battleid").alias("battles"),
         F.count_if(F.col("_accounts") < spec.roster_size).alias("short_battles"),
         F.count_if(F.col("_accounts") > spec.roster_size).alias("long_battles"),
     )
-    return dup.join(rosters, "logymd").select("logymd", "rows", "extra_rows", "battles", "short_battles", "long_battles")
 
 
 def orphan_battles(plays: DataFrame, audit: DataFrame) -> DataFrame:

@@ -23,6 +23,13 @@ def _only_grouped_after_exchange(df):
     return "Aggregate" not in _plan(df).rsplit("Exchange hashpartitioning(logymd", 1)[1]
 
 
+def test_battle_server_rows_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 5)
+    report = quality.duplicate_audit_rows(_audit(spark))
+    assert sorted(map(tuple, report.collect())) == [("a", 14, 1, 2, 1, 1), ("b", 1, 0, 0, 1, 0)]
+    assert _only_grouped_after_exchange(report) and _plan(report).count("Exchange hashpartitioning") == 2
+
+
 def test_flags_and_zones_of_a_battle_meet_once(spark, monkeypatch):
     monkeypatch.setattr(quality, "TASK_ROWS", 5)
     rates = quality.ai_battle_rate(_audit(spark))
