@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanedrift.operators.quality import distinct_rows
 from lanedrift.session import new_folder
 from lanedrift.sinks.day_table import DayTable, by_day
 from lanedrift.streaming.daily import run_to_end, stream_table
@@ -39,8 +40,7 @@ def land_log(spark: SparkSession, folder: str, path: str, log: str, files_per_ba
 
 def day_report(rows: DataFrame, log: str) -> DataFrame:
     """Per day of a stored log: rows, distinct rows, battles and data files."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
-    battles = distinct.groupBy("logymd", "battleid").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct_n"))
+    battles = distinct_rows(rows).groupBy("logymd", "battleid").agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("distinct_n"))
     sums = battles.groupBy("logymd").agg(
         F.sum("n").alias("row_count"), F.sum("distinct_n").alias("distinct_rows"), F.count("battleid").alias("battles")
     )

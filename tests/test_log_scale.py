@@ -37,6 +37,15 @@ def test_flags_and_zones_of_a_battle_meet_once(spark, monkeypatch):
     assert _only_grouped_after_exchange(rates) and _plan(rates).count("Exchange hashpartitioning") == 2
 
 
+def test_stored_rows_are_exchanged_once_for_their_report(spark, scratch, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 5)
+    _audit(spark).write.parquet(f"{scratch}/rows")
+    report = landing.day_report(spark.read.parquet(f"{scratch}/rows"), "battle_audit")
+    assert sorted((r.logymd, r.row_count, r.distinct_rows, r.battles) for r in report.collect()) == [("a", 14, 13, 2), ("b", 1, 1, 0)]
+    by_battle = [line for line in _plan(report).splitlines() if "Exchange hashpartitioning" in line and "battleid" in line]
+    assert len(by_battle) == 1 and "REPARTITION_BY_NUM" in by_battle[0]
+
+
 def test_logs_are_exchanged_once_to_be_merged(spark):
     plays = spark.createDataFrame(
         [("a", 1, 1, 1, 5), ("a", 1, 1, 1, 5), ("a", 1, 2, 2, 5), ("b", 1, 2, 2, 5), ("b", 1, 2, 2, 5), ("a", 1, None, 2, 5), ("a", 1, None, 2, 5)],
