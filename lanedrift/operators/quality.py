@@ -49,8 +49,7 @@ def distinct_rows(log: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Per day: rows, distinct rows over all columns (nulls equal), extra rows and repeated groups."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.groupBy("logymd").agg(
+    return distinct_rows(df).groupBy("logymd").agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("_n") > 1).alias("repeated_groups"),

@@ -23,6 +23,17 @@ def _only_grouped_after_exchange(df):
     return "Aggregate" not in _plan(df).rsplit("Exchange hashpartitioning(logymd", 1)[1]
 
 
+def test_repeated_rows_are_counted_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 50)
+    log = spark.range(2000).select(F.when(F.col("id") < 900, "a").otherwise("b").alias("logymd"), (F.col("id") / 10).cast("long").alias("battleid"), (F.col("id") % 5).alias("x"))
+    tasks = Counter()
+    for row in quality.distinct_rows(log).select(F.spark_partition_id().alias("task"), "_n").collect():
+        assert row._n == 2
+        tasks[row.task] += row._n
+    assert tasks.total() == 2000 and max(tasks.values()) <= 200
+    assert _only_grouped_after_exchange(quality.duplicate_rows(log))
+
+
 def test_battle_server_rows_meet_once(spark, monkeypatch):
     monkeypatch.setattr(quality, "TASK_ROWS", 5)
     report = quality.duplicate_audit_rows(_audit(spark))
