@@ -6,8 +6,8 @@ patterns miss them: "name (at) host dot com", a phone number without its plus, d
 between a card's groups. Loose patterns propose these candidates. Gradient boosted trees
 score them by format and context, and each kind has a threshold of its own.
 
-The trees learn from the corpus itself: for each kind, the exact finds of a bounded sample
-of the documents that hold it are rewritten in loose forms, in their own context. Decoys of
+The trees learn from the whole corpus: every exact find is rewritten in a loose form, in its
+own context. Examples with equal features are kept once, with their number. Decoys of
 like shape (amounts, dates, part numbers, words after "at") are made from the words around
 each find and from digits drawn for it, so that no two are alike. A kind's threshold is the
 score that only one in a hundred decoys held out of the fit exceeds.
@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from lanedrift.llm.shared import written
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 4000
 FALSE_FINDS = 0.01  # share of held-out decoys that may pass
 CONTEXT = 24  # characters on either side of a candidate
 SUM_BLOCK = 256
@@ -196,15 +195,16 @@ def _nodes(node):
 
 
 def fit_spans(docs: DataFrame) -> SpanModel | None:
-    """Fits the trees on the exact finds of up to ``SAMPLE_DOCUMENTS`` documents for each kind; None if there are none."""
+    """Fits the trees and thresholds on all exact finds of ``docs``; None if there are none.
+
+    Examples are counted by their features, so that the fit grows with the number of formats, not of finds.
+    """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("document"), F.coalesce("text", F.lit("")).alias("text"))
     found = exact_finds(texts, "text").select("document", *KINDS).where(reduce(Column.__or__, [F.size(kind) > 0 for kind in KINDS]))
     found = written(found, "exact-finds")
     examples = []
     for kind in KINDS:
-        # From the documents that hold the kind, so that a rare one has examples, too.
-        chosen = found.where(F.size(kind) > 0).select("document", kind).orderBy("document").limit(SAMPLE_DOCUMENTS)
-        one = chosen.select("document", F.explode(kind).alias("find"))
+        one = found.select("document", F.explode(kind).alias("find"))
         word = lambda side, pattern: F.regexp_extract(f"find.{side}", pattern, 1)
         number = F.pmod(F.xxhash64("document", "find.start"), F.lit(10**18)).cast("string")
         near = F.concat_ws(
@@ -220,21 +220,24 @@ def fit_spans(docs: DataFrame) -> SpanModel | None:
                 .where(F.lit(label == 1 or kind != "card") | ~luhn(F.col("made.text")))  # one in ten drawn numbers could be a card's
                 .select("document", "kind", "label", F.array(*features(kind, F.col("made"))).alias("features"))
             )
-    table = written(reduce(DataFrame.unionByName, examples), "span-examples")
     held_out = F.pmod(F.xxhash64("document", F.lit("held out")), F.lit(4)) == 0
+    counted = reduce(DataFrame.unionByName, examples).groupBy("kind", "label", held_out.alias("apart"), "features").agg(F.count(F.lit(1)).alias("n"))
+    table, held_out = written(counted, "span-examples"), F.col("apart")
     if table.where(~held_out).select("label").distinct().count() < 2:
         held_out = F.lit(False)  # too few documents to hold any out
         if table.select("label").distinct().count() < 2:
             return None
     n = len(features("email", F.struct(*[F.lit("").alias(c) for c in ("text", "before", "after")])))
-    columns = table.select("label", held_out.alias("held_out"), "kind", *[F.get("features", F.lit(i)).alias(f"f{i}") for i in range(n)])
+    columns = table.select("label", held_out.alias("held_out"), "kind", "n", *[F.get("features", F.lit(i)).alias(f"f{i}") for i in range(n)])
     vectors = VectorAssembler(inputCols=[f"f{i}" for i in range(n)], outputCol="features").transform(columns.where(~F.col("held_out")))
-    fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=7).fit(vectors.select("label", "features").coalesce(1))
+    # In one order, so that sums and hence trees are the same in every run. With so many bins, splits are sought among all values.
+    ordered = vectors.coalesce(1).sortWithinPartitions("kind", "label", *[f"f{i}" for i in range(n)]).select("label", "features", "n")
+    fitted = GBTClassifier(maxIter=8, maxDepth=3, maxBins=1024, stepSize=0.3, seed=7, weightCol="n").fit(ordered)
     trees = tuple(_nodes(tree._call_java("rootNode")) for tree in fitted.trees)
     model = SpanModel(trees, tuple(fitted.treeWeights), {})
     decoy_score = F.when(F.col("label") == 0, model.score([F.col(f"f{i}") for i in range(n)]))
     # A kind without a decoy held out takes those of the fit.
-    usual = lambda scores: F.percentile(scores, F.lit(1 - FALSE_FINDS))
+    usual = lambda scores: F.percentile(scores, F.lit(1 - FALSE_FINDS), F.col("n"))
     least = F.coalesce(usual(F.when(F.col("held_out"), decoy_score)), usual(decoy_score), F.lit(0.0))
     thresholds = {row["kind"]: max(0.0, row["least"]) for row in columns.groupBy("kind").agg(least.alias("least")).collect()}  # one row a kind
     return SpanModel(model.trees, model.weights, thresholds)

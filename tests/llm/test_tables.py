@@ -194,14 +194,22 @@ def test_each_language_has_its_own_usual_characters(spark):
     assert sorted(r.row.doc_id for r in judged if r.character_distance is None) == [200, 201]
 
 
-def test_rare_kinds_get_a_threshold(spark, monkeypatch):
-    monkeypatch.setattr(personal_data, "SAMPLE_DOCUMENTS", 40)
+def test_rare_kinds_get_a_threshold(spark):
     # Made-up data: one document in 500 holds an IP number.
     rows = [(i, f"the host 10.20.30.{i % 250} is up" if i % 500 == 7 else f"write to person{i}@mail.example.org today") for i in range(2000)]
     model = personal_data.fit_spans(spark.createDataFrame(rows, "doc_id long, text string"))
     assert set(model.thresholds) == {"email", "ip"}
 
 
+def test_trees_learn_from_every_find(spark, monkeypatch):
+    tables, write = {}, personal_data.written
+    monkeypatch.setattr(personal_data, "written", lambda df, name: tables.setdefault(name, write(df, name)))
+    # Made-up addresses.
+    docs = spark.range(4500).select(F.col("id").alias("doc_id"), F.format_string("please write to person%d@mail.example.org before noon today", "id").alias("text"))
+    assert personal_data.fit_spans(docs) is not None
+    assert tables["span-examples"].where("label = 1").agg(F.sum("n")).first()[0] == 4500
+
+
 def test_trees_find_loose_forms_and_leave_decoys(spark):
     # All persons, numbers and addresses are made up for the test.
     draw = random.Random(8)
