@@ -45,7 +45,7 @@ class MixSpec:
     share: float = 1.5  # words taken, as a multiple of all words
     max_repeats: int = 2  # no source or document is taken more often
     bucket_rows: int = 20_000  # rows of a source whose offsets are summed together
-    large_part: int = 64  # a document above this part of its source is placed by its hash
+    large_part: int = 64  # a document above this part of its source is kept away from the place where the stream is cut
 
 
 def weight_of(schedule: Schedule) -> float:
@@ -104,6 +104,20 @@ def _fraction(*columns: Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) / float(1 << 40)
 
 
+def _with_starts(units: DataFrame, size: Column) -> DataFrame:
+    """Adds ``start``, the words of the source's stream before each document; the stream runs by ``bucket``, then by ``at``."""
+    bucket_words = units.groupBy("source", "bucket").agg(F.sum(size).alias("bucket_words"))
+    along = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    starts = bucket_words.select(
+        F.col("source").alias("_source"), F.col("bucket").alias("_bucket"),
+        (F.sum("bucket_words").over(along) - F.col("bucket_words")).alias("bucket_start"),
+    )
+    inside = Window.partitionBy("source", "bucket").orderBy("at", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket"))
+    summed = units.withColumn("_end", F.sum(size).over(inside)).join(starts, same)
+    return summed.withColumn("start", F.col("bucket_start") + F.col("_end") - size).drop("_source", "_bucket", "bucket_start", "_end")
+
+
 def plan_mix(docs: DataFrame, spec: MixSpec = MixSpec()) -> DataFrame:
     """Per distinct ``doc_id, source, size``: ``rows``, ``source_size``, ``target`` and ``positions``.
 
@@ -120,31 +134,21 @@ def plan_mix(docs: DataFrame, spec: MixSpec = MixSpec()) -> DataFrame:
         "large", size * spec.large_part > words_in
     )
     # Few documents are large; were one to sit where the stream is cut, the source would miss its target by its size.
-    # They come first or last by their hash, so that the cut falls between small ones.
+    # So the number of copies is settled with large ones first or last by their hash: the cut falls between small ones.
     buckets = (F.floor(F.col("source_rows") / spec.bucket_rows) + 1).cast("long")
-    bucket = F.when(F.col("large") & (F.col("at") < part), F.lit(-1)).when(F.col("large"), buckets).otherwise(
-        F.floor(F.col("at") * buckets)
-    )
-    placed = placed.withColumn("bucket", bucket.cast("long"))
-    bucket_words = placed.groupBy("source", "bucket").agg(F.sum(size).alias("bucket_words"))
-    along = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    starts = bucket_words.select(
-        F.col("source").alias("_source"), F.col("bucket").alias("_bucket"),
-        (F.sum("bucket_words").over(along) - F.col("bucket_words")).alias("bucket_start"),
-    )
-    inside = Window.partitionBy("source", "bucket").orderBy("at", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = placed.withColumn("end", F.sum(size).over(inside)).join(
-        starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket"))
-    )
-    start = F.col("bucket_start") + F.col("end") - size
+    by_hash = F.floor(F.col("at") * buckets)
+    bucket = F.when(F.col("large") & (F.col("at") < part), F.lit(-1)).when(F.col("large"), buckets).otherwise(by_hash)
+    cut = _with_starts(placed.withColumn("bucket", bucket.cast("long")), size)
+    taken = [(copy * words_in + F.col("start") + size / 2 < target).cast("int") for copy in range(spec.max_repeats)]
+    counted = cut.withColumn("copies", F.when(size > 0, sum(taken, F.lit(0))).otherwise(0)).drop("start")
+    # The stream that is read: documents taken once more come before the cut, large and small ones mixed by their hash.
+    side = (spec.max_repeats - F.col("copies")) * buckets
+    offsets = _with_starts(counted.withColumn("bucket", (side + by_hash).cast("long")), size)
     times = []
     for copy in range(spec.max_repeats):
-        passed = copy * words_in
-        # A large document is read anywhere in its pass, not first.
-        word = passed + F.when(F.col("large"), F.col("at") * F.least(words_in, target - passed)).otherwise(start)
-        demand = F.least(F.greatest(word / target, F.lit(0.0)), F.lit(1.0))
+        demand = F.least(F.greatest((copy * words_in + F.col("start")) / target, F.lit(0.0)), F.lit(1.0))
         time = F.coalesce(*[F.when(F.col("schedule") == i, time_of(s, demand)) for i, s in enumerate(spec.schedules)])
-        times.append(F.when((size > 0) & (passed + start + size / 2 < target), time))
+        times.append(F.when(F.col("copies") > copy, time))
     return offsets.select(
         "doc_id", "source", "size", "rows", "source_size", "target", F.array_compact(F.array(*times)).alias("positions")
     )

@@ -107,6 +107,16 @@ def test_mix_reaches_its_targets(spark, docs):
     assert mixing.mix_report(docs.limit(0)).count() == 0
 
 
+def test_every_copy_is_read_when_demand_reaches_it(spark):
+    docs = spark.createDataFrame([(i, "w " * (1 + i % 50), "s") for i in range(90)], "doc_id long, text string, source string")
+    even = mixing.MixSpec(schedules=(((0.0, 1.0), (1.0, 1.0)),))
+    copies = sorted((time * r.target, r.size) for r in mixing.plan_mix(docs, even).collect() for time in r.positions)
+    read = 0
+    for word, size in copies:
+        assert word == pytest.approx(read, abs=1e-6)
+        read += size
+
+
 def test_quality_rules_counts(spark, docs):
     rows = [(1, "a b c d e f a b c d e\nx $\nx $\n", "en"), (2, None, None)]
     got = {r.row.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
