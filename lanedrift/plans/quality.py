@@ -84,7 +84,7 @@ def zone_disagreements(spark: SparkSession, base: str, days: Sequence[str] | Non
     """Play and battle-server zones that disagree for the same account and battle, per day."""
     src = TableSource(base)
     counts = quality.zone_disagreements(scan_plays(src.plays(spark), _days(days)), scan_audit(src.audit(spark), _days(days)))
-    return counts.where("logymd is not null") if days is None else _every_day(spark, base, days, counts)
+    return _every_day(spark, base, days, counts)
 
 
 def ai_accounts(spark: SparkSession, base: str) -> DataFrame:
