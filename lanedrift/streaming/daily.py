@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lanedrift.sinks.day_table import counted_by_day, write_days
 from lanedrift.sources.tables import TableSource
 
 # Marker column set on the row that stands for "this day has no result rows".
@@ -54,15 +55,12 @@ def _is_folder(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     return any(f"{path.rsplit('/', 1)[-1]}/" in file for file in files)
 
 
-def land(batch: DataFrame, keys: list[str], path: str) -> None:
-    """Writes ``batch`` pre-aggregated to a count per distinct ``keys`` row, partitioned by day."""
-    (
-        batch.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .write.mode("overwrite")
-        .partitionBy("logymd")
-        .parquet(path)
-    )
+def land(batch: DataFrame, keys: list[str], path: str, sizes: dict[str | None, int] | None = None) -> None:
+    """Writes ``batch`` pre-aggregated to a count per distinct ``keys`` row, partitioned by day.
+
+    ``sizes`` are the rows of each day, or more, if known already.
+    """
+    write_days(counted_by_day(batch.select(*keys), sizes), path, "overwrite")
 
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType, days: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from lanedrift.operators import cohort, quality, reconcile, report, shares
 from lanedrift.plans.core import DEFAULT_SHEET
 from lanedrift.session import checkpoint_dir
 from lanedrift.sources.sheets import sheet_config
-from lanedrift.sources.tables import TableSource
+from lanedrift.sources.tables import TableSource, days_frame
 from lanedrift.spec import DEFAULT_SPEC, AuditSpec
 from lanedrift.streaming.daily import land, read_landed, read_result, replace_days, run_to_end, stream_table
 
@@ -74,10 +74,12 @@ def _shares_for_days(spark: SparkSession, work: str, days: DataFrame, spec: Audi
 
 def _land_logs(batch: DataFrame, work: str, batch_id: int, spec: AuditSpec) -> DataFrame:
     """Lands both logs of a micro-batch and returns the days it touched."""
+    # A row for each calendar day of the batch.
+    sizes = batch.groupBy("logymd").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("play", "audit")]).collect()
     plays = cohort.eligible_plays(batch.where(F.col("kind") == "play"), spec, keep=tuple(PLAY_KEYS))
-    land(plays, PLAY_KEYS, f"{work}/partials/plays/batch={batch_id}")
-    land(batch.where(F.col("kind") == "audit"), AUDIT_KEYS, f"{work}/partials/audit/batch={batch_id}")
-    return batch.select("logymd").where(F.col("logymd").isNotNull()).distinct()
+    land(plays, PLAY_KEYS, f"{work}/partials/plays/batch={batch_id}", {row.logymd: row.play for row in sizes})
+    land(batch.where(F.col("kind") == "audit"), AUDIT_KEYS, f"{work}/partials/audit/batch={batch_id}", {row.logymd: row.audit for row in sizes})
+    return days_frame(batch.sparkSession, [row.logymd for row in sizes if row.logymd is not None])
 
 
 def streaming_lane_shares(spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None,
@@ -145,8 +147,10 @@ def streaming_mismatch_alerts(spark: SparkSession, folder: str, sheet: str = DEF
         days = _land_logs(batch, work, batch_id, spec)
         observed = shares.with_observed_lanes(_shares_for_days(batch.sparkSession, work, days, spec), spec)
         messages = report.digest(reconcile.comparison(observed, config, spec), spec)
-        replace_days(messages, days, f"{work}/result")
-        messages.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{work}/messages/batch={batch_id}")
+        renewed = f"{work}/messages/batch={batch_id}"
+        messages.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(renewed)
+        # Read back, so that the day's plays are compared once for both tables.
+        replace_days(batch.sparkSession.read.schema(ALERT_SCHEMA).parquet(renewed), days, f"{work}/result")
 
     run_to_end(_both_logs(spark, folder, files_per_batch), handle, f"{work}/checkpoint")
     return read_result(spark, f"{work}/result", ALERT_SCHEMA)

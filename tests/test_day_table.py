@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanedrift.plans.job import publish_days, published_table
-from lanedrift.sinks.day_table import DayTable, by_day
+from lanedrift.sinks.day_table import DayTable, by_day, counted_by_day
 from lanedrift.sources.tables import TableSource
 
 SCHEMA = T.StructType([T.StructField("logymd", T.StringType()), T.StructField("n", T.LongType())])
@@ -61,6 +61,18 @@ def test_large_days_get_several_files(spark, scratch):
     assert 1 < files["logymd=a"] <= 4 and files["logymd=b"] == 1 and spark.read.parquet(scratch + "/rows").count() == 1000
 
 
+def test_equal_rows_are_counted_in_small_tasks(spark):
+    """Also when most rows share a battle; sizes may be larger than the days are."""
+    rows = spark.range(2000).select(
+        F.when(F.col("id") < 1800, "a").alias("logymd"), F.when(F.col("id") < 1400, 7).alias("battleid"), (F.col("id") / 2).cast("long").alias("x")
+    )
+    for sizes in (None, {"a": 2500, None: 200, "b": 10}):
+        counted = counted_by_day(rows, sizes, file_rows=300).select("*", F.spark_partition_id().alias("task")).collect()
+        assert len(counted) == 1000 and {r.n for r in counted} == {2}
+        tasks = Counter(r.task for r in counted)
+        assert max(tasks.values()) <= 250 and len({(r.task, r.logymd) for r in counted}) == len(tasks)
+
+
 @pytest.mark.parametrize("stopped_at", [1, 2])
 def test_a_stopped_publication_can_be_repeated(spark, data_root, scratch, monkeypatch, stopped_at):
     """The first run starts the table and then replaces a day; it is stopped before either step shows."""

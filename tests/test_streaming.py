@@ -2,10 +2,12 @@
 
 import os
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 
 from lanedrift.plans import core, quality
-from lanedrift.streaming import jobs
+from lanedrift.streaming import daily, jobs
 
 
 def _split(data_root, scratch, name, parts):
@@ -51,3 +53,25 @@ def test_alert_stream_matches_digest(spark, data_root, scratch):
     base = f"{data_root}/sf0.001"
     alerts = jobs.streaming_mismatch_alerts(spark, base, work=f"{scratch}/a")
     assert _same(alerts, core.lane_drift_digest(spark, base, days=None))
+
+
+def test_alerts_are_compared_once(spark, data_root, scratch, monkeypatch):
+    """Messages and results come from the same comparison, so the second table reads what the first one holds."""
+    replace, read = jobs.replace_days, []
+    monkeypatch.setattr(jobs, "replace_days", lambda result, *args: (read.extend(result.inputFiles()), replace(result, *args)))
+    alerts = jobs.streaming_mismatch_alerts(spark, f"{data_root}/sf0.001", work=f"{scratch}/a")
+    assert read and all("/messages/batch=0/" in file for file in read)
+    assert _same(alerts, spark.read.parquet(f"{scratch}/a/messages"))
+
+
+def test_a_landed_day_is_counted_in_one_task(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it would join partitions as small as these
+    rows = [("a", i // 2, None) for i in range(200)] + [("b", None, 1)] * 3 + [(None, 5, None)]
+    batch = spark.createDataFrame([(*row, "not landed") for row in rows], "logymd string, battleid long, heroid long, other string")
+    try:
+        daily.land(batch, ["logymd", "battleid", "heroid"], f"{scratch}/landed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    landed = spark.read.parquet(f"{scratch}/landed")
+    assert {(r.logymd, r.battleid, r.heroid): r.n for r in landed.collect()} == Counter(rows)
+    assert len(landed.inputFiles()) == 3
